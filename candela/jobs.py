@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import bars, daily, universe
+from candela.operators import approx, bars, cross_section, daily, intraday, quality, universe
 from candela.sources import feed as feed_src
+from candela.sources import instruments as instruments_src
 from candela.sources import members as members_src
+from candela.sources import payloads as payloads_src
+from candela.sources.requests import plan_candle_requests as plan_requests
 from candela.sources.tables import read_table
 
 # Parameters of the original batch run.
 REQUEST_FROM_DATE = "2024-10-02"
 REQUEST_TO_DATE = "2024-11-02"
+REQUEST_INTERVAL = "day"
 UNIVERSE_SIZE = 5
 
+# The broad-market ETF polled intraday, used as the market for betas.
+MARKET_ETF_KEY = "NSE_EQ|INQZZ0000019"
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -29,6 +36,14 @@ def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candle_feed")
 
 
+def raw_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "instrument_master")
+
+
+def raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candle_payloads")
+
+
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members_src.load_index_members(read_table(spark, data_dir, "index_members"))
 
@@ -160,3 +175,177 @@ def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.monthly_return_matrix(bars.monthly_bars(member_candles(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- instruments, universe, requests
+
+
+def load_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed instrument list; rows whose key has no '|' are quarantined."""
+    instruments, _ = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
+    return instruments
+
+
+def instrument_master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return instruments_src.instrument_master_profile(raw_instruments(spark, data_dir))
+
+
+def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NSE equity instruments of index members."""
+    return universe.select_universe(raw_instruments(spark, data_dir), members(spark, data_dir))
+
+
+def plan_candle_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One historical-candle request per universe instrument."""
+    return plan_requests(
+        select_universe(spark, data_dir), REQUEST_INTERVAL, REQUEST_FROM_DATE, REQUEST_TO_DATE
+    )
+
+
+def member_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return universe.member_coverage_report(
+        members(spark, data_dir), raw_instruments(spark, data_dir), day_candles(spark, data_dir)
+    )
+
+
+# ---------------------------------------------------------------- payloads
+
+
+def ingest_candle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed candles of every successful historical-candle response."""
+    candles, _ = payloads_src.ingest_candle_payloads(raw_payloads(spark, data_dir))
+    return candles
+
+
+def payload_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads_src.payload_failure_report(raw_payloads(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def candles_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.candles_in_date_range(day_candles(spark, data_dir), REQUEST_FROM_DATE, REQUEST_TO_DATE)
+
+
+def quarantine_bad_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_bad_candles(raw_feed(spark, data_dir))
+
+
+def candle_quality_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.candle_quality_by_instrument(raw_feed(spark, data_dir))
+
+
+def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.candle_revisions(cast_feed_candles(spark, data_dir))
+
+
+def forming_candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.forming_candle_corrections(cast_feed_candles(spark, data_dir))
+
+
+def late_candle_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_candle_arrivals(cast_feed_candles(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_deliveries(raw_feed(spark, data_dir))
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_trading_days(day_candles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- intraday
+
+
+def minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intraday.minute_to_daily_bars(minute_candles(spark, data_dir))
+
+
+def minute_bars_30(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intraday.minute_bars(minute_candles(spark, data_dir), 30)
+
+
+def intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intraday.intraday_vwap(minute_candles(spark, data_dir))
+
+
+def opening_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intraday.opening_range(minute_candles(spark, data_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intraday.intraday_volume_profile(minute_candles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cross-section
+
+
+def _member_returns_with_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.close_to_close_returns(member_candles(spark, data_dir), extra=["industry"])
+
+
+def top_gainers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.top_movers(daily_summary(spark, data_dir), 10, gainers=True)
+
+
+def top_losers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.top_movers(daily_summary(spark, data_dir), 10, gainers=False)
+
+
+def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.industry_daily_returns(_member_returns_with_industry(spark, data_dir))
+
+
+def industry_weekly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.industry_weekly_leaders(weekly_summary(spark, data_dir))
+
+
+def return_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.return_percentile_rank(close_to_close_returns(spark, data_dir))
+
+
+def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.equal_weight_index(close_to_close_returns(spark, data_dir))
+
+
+def turnover_by_industry_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.turnover_by_industry_month(member_candles(spark, data_dir))
+
+
+def cross_listing_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cross_section.cross_listing_divergence(day_candles(spark, data_dir))
+
+
+def beta_to_hot_etf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta and correlation of member log returns to the market ETF's."""
+    minutes = feed_src.minute_candles(
+        raw_feed(spark, data_dir).where(F.col("instrument_key") == MARKET_ETF_KEY)
+    )
+    market = cross_section.market_log_returns(intraday.minute_to_daily_bars(minutes))
+    return cross_section.beta_to_market(log_returns(spark, data_dir), market)
+
+
+def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    returns = daily.log_returns(member_candles(spark, data_dir), extra=["industry"])
+    return cross_section.pair_return_correlation(returns)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_distinct_instruments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_instruments_daily(cast_feed_candles(spark, data_dir))
+
+
+def approx_return_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_return_quantiles(_member_returns_with_industry(spark, data_dir))
+
+
+def approx_median_volume_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_volume(day_candles(spark, data_dir))
+
+
+def approx_heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_instruments(raw_feed(spark, data_dir))

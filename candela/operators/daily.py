@@ -95,13 +95,17 @@ def daily_indicators(enriched: DataFrame, length: int = 14) -> DataFrame:
     return with_simple_rsi(daily_summary(enriched), length).drop(*INDICATOR_DROPPED)
 
 
-def close_to_close_returns(enriched: DataFrame) -> DataFrame:
-    """prev_close and unrounded return_pct = (close/prev_close - 1) * 100."""
+def close_to_close_returns(enriched: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """prev_close and unrounded return_pct = (close/prev_close - 1) * 100.
+
+    ``extra`` carries further enriched columns (such as industry) along.
+    """
     prev = _prev("close")
     return enriched.select(
         "instrument_key",
         "ISIN_code",
         "timestamp",
+        *(extra or []),
         "close",
         prev.alias("prev_close"),
         ((safe_div(F.col("close"), prev) - 1) * 100).alias("return_pct"),
