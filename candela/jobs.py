@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import approx, bars, cross_section, daily, intraday, quality, universe
+from candela.operators import approx, bars, cross_section, daily, intraday, quality, recursive, universe
 from candela.sources import feed as feed_src
 from candela.sources import instruments as instruments_src
 from candela.sources import members as members_src
 from candela.sources import payloads as payloads_src
 from candela.sources.requests import plan_candle_requests as plan_requests
 from candela.sources.tables import read_table
+from candela.plans import etl_run, incremental, restatement, storage, views
+from candela.streaming import feed_stream
 
 # Parameters of the original batch run.
 REQUEST_FROM_DATE = "2024-10-02"
@@ -349,3 +351,120 @@ def approx_median_volume_by_instrument(spark: SparkSession, data_dir: str) -> Da
 
 def approx_heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_instruments(raw_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- recursive indicators
+
+
+def ema_close_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recursive.ema_close(member_candles(spark, data_dir), 20)
+
+
+def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recursive.macd(member_candles(spark, data_dir))
+
+
+def wilder_rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recursive.wilder_rsi_table(member_candles(spark, data_dir), 14)
+
+
+def average_true_range_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recursive.average_true_range(member_candles(spark, data_dir), 14)
+
+
+# ---------------------------------------------------------------- stored tables, runs and streams
+
+
+RESTATEMENT_CUTOFF = "2024-07-01T00:00:00Z"
+FEED_FILE = "candle_feed.parquet"
+
+
+def candle_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run; returns the stored daily summary."""
+    instruments, _ = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
+    out = storage.new_work_dir(spark, "etl-run")
+    result = etl_run.run_candle_etl(spark, raw_feed(spark, data_dir), members(spark, data_dir), instruments, out)
+    return result.daily
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the summary views and answer a user's SQL report over them."""
+    candles = member_candles(spark, data_dir)
+    tables = {
+        "daily": daily.daily_summary(candles),
+        "weekly": bars.weekly_bars(candles),
+        "monthly": bars.monthly_bars(candles),
+        "rsi": daily.daily_indicators(candles),
+    }
+    views.publish_views(tables)
+    return views.sql_over_views(spark, views.INDUSTRY_WEEK_REPORT)
+
+
+def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed merged slice by slice (by arrival year) into a stored history table."""
+    feed = raw_feed(spark, data_dir)
+    path = storage.new_work_dir(spark, "candle-history")
+    for start, end in incremental.year_slices(feed):
+        candles = feed_src.current_candles(incremental.slice_by_arrival(feed, start, end))
+        storage.merge_latest(
+            spark,
+            path,
+            candles.withColumn("_day", F.to_date("timestamp")),
+            key=incremental.CANDLE_KEY,
+            order=incremental.DELIVERY_ORDER,
+            bucket_cols=["instrument_key", "_day"],
+        )
+    return storage.read_stored(spark, path).drop("_day")
+
+
+def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily summary kept current slice by slice (by arrival year)."""
+    feed = raw_feed(spark, data_dir)
+    m = members(spark, data_dir)
+    store = incremental.SummaryStore(
+        history_path=storage.new_work_dir(spark, "day-history"),
+        summary_path=storage.new_work_dir(spark, "daily-summary"),
+    )
+    for start, end in incremental.year_slices(feed):
+        incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), m)
+    return store.summary(spark)
+
+
+def backfill_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars changed by deliveries received after the cutoff."""
+    return restatement.backfill_restatement(raw_feed(spark, data_dir), members(spark, data_dir), RESTATEMENT_CUTOFF)
+
+
+def _stream_tables(spark: SparkSession, name: str) -> feed_stream.StreamTables:
+    base = storage.new_work_dir(spark, name)
+    return feed_stream.StreamTables(checkpoint=f"{base}/checkpoint", table=f"{base}/table", aux=f"{base}/aux")
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.feed_stream(spark, data_dir, file_glob=FEED_FILE)
+
+
+def stream_candle_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history"))
+
+
+def stream_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.daily_indicators_stream(
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators")
+    )
+
+
+def stream_minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.minute_to_daily_bars_stream(
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars")
+    )
+
+
+def stream_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest"))
+
+
+def stream_arrivals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.arrivals_per_hour_stream(
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals")
+    )

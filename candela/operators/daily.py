@@ -68,6 +68,13 @@ def daily_summary(enriched: DataFrame) -> DataFrame:
 
 INDICATOR_DROPPED = ["instrument_key", "symbol", "open_interest", "last_close"]
 
+ENRICHED_COLUMNS = [
+    "ISIN_code", "instrument_key", "company_name", "industry", "symbol", "timestamp",
+    "open", "high", "low", "close", "volume", "open_interest",
+]
+DAILY_SUMMARY_COLUMNS = ENRICHED_COLUMNS + DAILY_METRICS
+DAILY_INDICATOR_COLUMNS = [c for c in DAILY_SUMMARY_COLUMNS if c not in INDICATOR_DROPPED] + ["rsi"]
+
 
 def with_simple_rsi(summary: DataFrame, length: int = 14) -> DataFrame:
     """Add ``rsi`` from simple means of gains and losses over ``length`` rows.
