@@ -33,12 +33,23 @@ class SummaryStore:
     buckets: int = DEFAULT_BUCKETS
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        df = read_stored(spark, self.summary_path)
+        empty = daily.with_simple_rsi(
+            daily.daily_summary(spark.createDataFrame([], _enriched_schema()))
+        )
+        df = read_stored(spark, self.summary_path, empty)
         if self.with_rsi:
             return df.select(*daily.DAILY_INDICATOR_COLUMNS)
         return df.select(*daily.DAILY_SUMMARY_COLUMNS)
 
 
+def _enriched_schema() -> str:
+    return (
+        "ISIN_code string, instrument_key string, company_name string, industry string, symbol string, "
+        "timestamp timestamp_ntz, open double, high double, low double, close double, volume double, "
+        "open_interest double"
+    )
+
+
 def _series_table(enriched: DataFrame, with_rsi: bool) -> DataFrame:
     summary = daily.daily_summary(enriched)
     return daily.with_simple_rsi(summary) if with_rsi else summary

@@ -45,12 +45,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once at least one bucket partition has been written at ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
-    )
+    if not fs.exists(jpath):
+        return False
+    return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(jpath))
 
 
 def bucket_of(cols: list[str], buckets: int) -> Column:
@@ -73,7 +74,10 @@ def write_buckets(df: DataFrame, path: str) -> None:
     )
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """The stored table without its bucket column; ``empty`` if nothing was written yet."""
+    if empty is not None and not table_exists(spark, path):
+        return empty
     return spark.read.parquet(path).drop(BUCKET)
 
 

@@ -74,7 +74,8 @@ def upsert_candle_history(spark: SparkSession, stream: DataFrame, t: StreamTable
         )
 
     run_available(stream, handle, t.checkpoint)
-    return read_stored(spark, t.table).drop("_day")
+    empty = feed_src.current_candles(feed_src.empty_feed(spark)).withColumn("_day", F.lit(None).cast("date"))
+    return read_stored(spark, t.table, empty).drop("_day")
 
 
 def daily_indicators_stream(
@@ -113,7 +114,8 @@ def minute_to_daily_bars_stream(spark: SparkSession, stream: DataFrame, t: Strea
         replace_groups(spark, t.table, bars, touched.drop(BUCKET), ["instrument_key", "day"], t.buckets)
 
     run_available(stream, handle, t.checkpoint)
-    return read_stored(spark, t.table)
+    empty = intraday.minute_to_daily_bars(feed_src.minute_candles(feed_src.empty_feed(spark)))
+    return read_stored(spark, t.table, empty)
 
 
 def latest_candle_stream(spark: SparkSession, stream: DataFrame, t: StreamTables) -> DataFrame:
@@ -131,7 +133,8 @@ def latest_candle_stream(spark: SparkSession, stream: DataFrame, t: StreamTables
         )
 
     run_available(latest, handle, t.checkpoint, output_mode="update")
-    return read_stored(spark, t.table).select(
+    empty = feed_src.current_candles(feed_src.empty_feed(spark))
+    return read_stored(spark, t.table, empty).select(
         "instrument_key", "interval", "timestamp", "close", "volume", "received_at"
     )
 
@@ -154,8 +157,11 @@ def arrivals_per_hour_stream(spark: SparkSession, stream: DataFrame, t: StreamTa
         )
 
     run_available(counts, handle, t.checkpoint, output_mode="update")
+    empty = spark.createDataFrame(
+        [], "window_start timestamp, interval string, batch_id bigint, rows bigint"
+    )
     return (
-        read_stored(spark, t.table)
+        read_stored(spark, t.table, empty)
         .groupBy("window_start", "interval")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("batches"))
     )
