@@ -45,3 +45,11 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candela-ckpt-"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path

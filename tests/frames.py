@@ -32,9 +32,15 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _cell_equal(a, b, tol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
@@ -45,7 +51,7 @@ def _cell_equal(a, b, tol: float) -> bool:
 
 
 def _sort_key(row) -> tuple:
-    return tuple("\0" if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else str(v) for v in row)
+    return tuple("\0" if _is_null(v) else str(v) for v in row)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-9, sort_cols: list[str] | None = None) -> None:
