@@ -3,7 +3,7 @@
 from candela.functions.duckdb_text import isin_sql, number_sql, segment_sql, ts_sql
 from candela.operators.daily_sql import CLOSE_TO_CLOSE_RETURNS_SQL
 from candela.operators.universe_sql import ENRICHED_HISTORY_SQL
-from candela.sources.feed_sql import CAST_FEED_CANDLES_SQL, DAY_CANDLES_SQL, MINUTE_CANDLES_SQL
+from candela.sources.feed_sql import CAST_FEED_CANDLES_SQL, CURRENT_CANDLES_SQL, DAY_CANDLES_SQL, MINUTE_CANDLES_SQL
 
 _TYPED_RAW = f"""
 SELECT f.*, {ts_sql('ts')} AS t_timestamp, {number_sql('open')} AS t_open, {number_sql('high')} AS t_high,
@@ -283,3 +283,44 @@ SELECT coalesce({segment_sql('instrument_key')}, '<malformed>') AS segment, inst
        count(*) FILTER (WHERE length(instrument_key) - length(replace(instrument_key, '|', '')) > 1) AS extra_pipe
 FROM instrument_master GROUP BY ALL
 """
+
+# Most recent current candle per instrument and interval.
+STREAM_LATEST_CANDLE_SQL = f"""
+SELECT instrument_key, interval, timestamp, close, volume, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY instrument_key, interval ORDER BY timestamp DESC) AS rn
+  FROM ({CURRENT_CANDLES_SQL}) c) x
+WHERE rn = 1
+"""
+
+# Landed rows and distinct batches per UTC hour of arrival and interval.
+STREAM_ARRIVALS_PER_HOUR_SQL = """
+SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start, interval,
+       count(*) AS rows, count(DISTINCT batch_id) AS batches
+FROM candle_feed GROUP BY ALL
+"""
+
+
+def _backfill_sql(cutoff: str) -> str:
+    from candela.operators.bars_sql import WEEKLY_SUMMARY_SQL
+
+    early = WEEKLY_SUMMARY_SQL.replace(
+        "FROM candle_feed", f"FROM (SELECT * FROM candle_feed WHERE received_at < TIMESTAMPTZ '{cutoff}') candle_feed"
+    )
+    values = ["week_of_year", "weekly_open", "weekly_high", "weekly_low", "weekly_close", "weekly_avg_price",
+              "weekly_price_range", "weekly_return", "sma_3_week"]
+    differs = " OR ".join(f"b.{v} IS DISTINCT FROM a.{v}" for v in values)
+    return f"""
+WITH b AS ({early}), a AS ({WEEKLY_SUMMARY_SQL})
+SELECT coalesce(a.ISIN_code, b.ISIN_code) AS ISIN_code, coalesce(a.company_name, b.company_name) AS company_name,
+       coalesce(a.industry, b.industry) AS industry, coalesce(a.period_start, b.period_start) AS period_start,
+       CASE WHEN b.period_start IS NULL THEN 'added' WHEN a.period_start IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+       b.weekly_close AS old_close, a.weekly_close AS new_close
+FROM b FULL OUTER JOIN a
+  ON a.ISIN_code IS NOT DISTINCT FROM b.ISIN_code AND a.company_name IS NOT DISTINCT FROM b.company_name
+ AND a.industry IS NOT DISTINCT FROM b.industry AND a.period_start = b.period_start
+WHERE b.period_start IS NULL OR a.period_start IS NULL OR {differs}
+"""
+
+
+# Weekly bars changed by deliveries received on or after 2024-07-01 UTC.
+BACKFILL_RESTATEMENT_SQL = _backfill_sql("2024-07-01 00:00:00+00")

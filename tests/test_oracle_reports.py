@@ -34,6 +34,9 @@ CASES = [
     ("top_gainers_daily", reports_sql.TOP_GAINERS_DAILY_SQL, ["day", "rank"]),
     ("top_losers_daily", reports_sql.TOP_LOSERS_DAILY_SQL, ["day", "rank"]),
     ("industry_weekly_leaders", reports_sql.INDUSTRY_WEEKLY_LEADERS_SQL, ["industry", "period_start", "rank"]),
+    ("backfill_restatement", reports_sql.BACKFILL_RESTATEMENT_SQL, ["ISIN_code", "company_name", "industry", "period_start"]),
+    ("stream_latest_candle", reports_sql.STREAM_LATEST_CANDLE_SQL, ["instrument_key", "interval"]),
+    ("stream_arrivals_per_hour", reports_sql.STREAM_ARRIVALS_PER_HOUR_SQL, ["window_start", "interval"]),
 ]
 
 
