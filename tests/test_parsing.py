@@ -10,6 +10,7 @@ from candela.functions.parsing import exchange_timestamp, isin_of_key, instrumen
 
 
 def test_exchange_timestamp(spark):
+    # Made-up candle times, including deliberately malformed ones.
     rows = [
         ("2024-03-05T00:00:00+05:30", datetime(2024, 3, 5)),
         ("2024-03-05T15:29:00+05:30", datetime(2024, 3, 5, 15, 29)),
@@ -26,6 +27,7 @@ def test_exchange_timestamp(spark):
 
 
 def test_parse_number(spark):
+    # Made-up number fields as a dirty feed may send them.
     rows = [
         ("3196.35", 3196.35), (" 3150 ", 3150.0), ("1.0E5", 100000.0), ("1.2e+05", 120000.0),
         ("-2.5", -2.5), (".5", 0.5), ("", None), ("NaN", None), ("-", None), (None, None),
@@ -38,6 +40,7 @@ def test_parse_number(spark):
 
 
 def test_key_split(spark):
+    # Made-up instrument keys, including malformed ones.
     rows = [("NSE_EQ|INE123", "NSE_EQ", "INE123"), ("NSE_EQ|X|OLD0", "NSE_EQ", "X|OLD0"),
             ("BROKEN", None, None), ("NSE_INDEX|Nifty 50", "NSE_INDEX", "Nifty 50"), ("|A", "", "A")]
     df = spark.createDataFrame([(r[0],) for r in rows], "k string")
