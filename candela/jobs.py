@@ -468,3 +468,17 @@ def stream_arrivals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.arrivals_per_hour_stream(
         spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals")
     )
+
+
+def stream_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars kept current from the feed stream; late deliveries restate their weeks."""
+    return feed_stream.period_bars_stream(
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-weekly"), "week"
+    )
+
+
+def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars kept current from the feed stream."""
+    return feed_stream.period_bars_stream(
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly"), "month"
+    )

@@ -43,26 +43,30 @@ DAILY_METRICS = [
 ]
 
 
-def daily_summary(enriched: DataFrame) -> DataFrame:
+def daily_summary(enriched: DataFrame, key: str = "instrument_key", range_to: str = "close") -> DataFrame:
     """Member candles plus seven daily metrics (19 columns).
 
     average_price = r2((o+h+l+c)/4); daily_return = r2((c-o)/o*100), NULL for
     a zero open; price_change = r2(c-o); price_range = r2(h-c) (high minus
-    close, as the original report defines it); last_close = r2(previous
-    close); delta_close = r2(close - last_close); sma_3 = r2(mean of the
-    non-null closes of this and the two previous rows).
+    close, as the original report defines it; ``range_to="low"`` gives the
+    textbook high minus low); last_close = r2(previous close); delta_close =
+    r2(close - last_close); sma_3 = r2(mean of the non-null closes of this
+    and the two previous rows).  ``key`` names the series column; each
+    (key, timestamp) must be unique.
     """
+    if range_to not in ("close", "low"):
+        raise ValueError(f"range_to must be 'close' or 'low', not {range_to!r}")
     o, h, l, c = (F.col(x) for x in ("open", "high", "low", "close"))
-    last_close = r2(_prev("close"))
+    last_close = r2(_prev("close", key))
     return enriched.select(
         *enriched.columns,
         r2((o + h + l + c) / 4).alias("average_price"),
         r2(safe_div(c - o, o) * 100).alias("daily_return"),
         r2(c - o).alias("price_change"),
-        r2(h - c).alias("price_range"),
+        r2(h - (c if range_to == "close" else l)).alias("price_range"),
         last_close.alias("last_close"),
         r2(c - last_close).alias("delta_close"),
-        r2(F.avg(c).over(_rows(-2))).alias("sma_3"),
+        r2(F.avg(c).over(_rows(-2, key=key))).alias("sma_3"),
     )
 
 

@@ -10,6 +10,7 @@ calendar, not by the size of the data.  Re-applying a slice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import daily, universe
 from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_latest, read_stored, replace_groups, table_exists
+from candela.functions.parsing import isin_of_key
 from candela.sources import feed as feed_src
 
 CANDLE_KEY = ["instrument_key", "interval", "timestamp"]
@@ -25,18 +27,32 @@ DELIVERY_ORDER = ["received_at", "batch_id"]
 
 @dataclass
 class SummaryStore:
-    """Folders of the candle history and the stored summary."""
+    """Folders of the candle history and a stored per-series table.
+
+    By default the table is the daily summary (with ``with_rsi``, the daily
+    indicators).  ``build`` replaces it by any other table computed from
+    member candles series by series, such as period bars; ``group_col``
+    names the column of its rows that identifies a series
+    (``instrument_key`` or ``ISIN_code``).
+    """
 
     history_path: str
     summary_path: str
     with_rsi: bool = False
     buckets: int = DEFAULT_BUCKETS
+    build: Callable[[DataFrame], DataFrame] | None = None
+    group_col: str = "instrument_key"
+
+    def rows(self, enriched: DataFrame) -> DataFrame:
+        if self.build is not None:
+            return self.build(enriched)
+        return _series_table(enriched, self.with_rsi)
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        empty = daily.with_simple_rsi(
-            daily.daily_summary(spark.createDataFrame([], _enriched_schema()))
-        )
+        empty = self.rows(spark.createDataFrame([], _enriched_schema()))
         df = read_stored(spark, self.summary_path, empty)
+        if self.build is not None:
+            return df.select(*empty.columns)
         if self.with_rsi:
             return df.select(*daily.DAILY_INDICATOR_COLUMNS)
         return df.select(*daily.DAILY_SUMMARY_COLUMNS)
@@ -80,9 +96,14 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
     history = spark.read.parquet(store.history_path).join(
         F.broadcast(affected.select(BUCKET).distinct()), BUCKET, "left_semi"
     ).join(affected, ["instrument_key", BUCKET], "left_semi").drop(BUCKET)
-    rows = _series_table(universe.enriched_history(history, members), store.with_rsi)
-    replace_groups(spark, store.summary_path, rows, affected.drop(BUCKET), ["instrument_key"], store.buckets)
-    return affected.drop(BUCKET)
+    rows = store.rows(universe.enriched_history(history, members))
+    keys = affected.drop(BUCKET)
+    if store.group_col == "ISIN_code":
+        groups = keys.select(isin_of_key("instrument_key").alias("ISIN_code"))
+    else:
+        groups = keys.select(store.group_col)
+    replace_groups(spark, store.summary_path, rows, groups, [store.group_col], store.buckets)
+    return keys
 
 
 def year_slices(feed: DataFrame) -> list[tuple[str, str]]:

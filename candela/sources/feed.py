@@ -10,6 +10,8 @@ by the highest ``batch_id``; rows tied on both are identical copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,3 +125,15 @@ def day_candles(feed: DataFrame) -> DataFrame:
 def minute_candles(feed: DataFrame) -> DataFrame:
     """Current candles of interval '1minute'."""
     return current_candles(feed.where(F.col("interval") == "1minute"))
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """UNION ALL of candle batches by column name; duplicates are kept.
+
+    Catalyst flattens the unions into one node, so combining many batches
+    does not deepen the plan per batch.  An empty list is an error, because
+    the schema of the result would be unknown.
+    """
+    if not batches:
+        raise ValueError("union_batches needs at least one DataFrame")
+    return reduce(lambda a, b: a.unionByName(b), batches)

@@ -49,8 +49,18 @@ class HttpTransport:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def fetch_candles(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
-    """One response row per request: the request columns plus status, body and error."""
+def fetch_candles(
+    requests: DataFrame,
+    transport: Transport,
+    partitions: int | None = None,
+    materialise: bool = False,
+) -> DataFrame:
+    """One response row per request: the request columns plus status, body and error.
+
+    With ``materialise`` the responses are checkpointed to the session's
+    checkpoint directory, so later actions (decoding, failure reports) read
+    the saved bodies instead of calling the service again.
+    """
     spread = requests.repartition(partitions) if partitions else requests
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,4 +72,5 @@ def fetch_candles(requests: DataFrame, transport: Transport, partitions: int | N
             out["error"] = [r[2] for r in results]
             yield out
 
-    return spread.mapInPandas(call_all, FETCH_SCHEMA)
+    responses = spread.mapInPandas(call_all, FETCH_SCHEMA)
+    return responses.checkpoint() if materialise else responses

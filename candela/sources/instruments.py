@@ -33,9 +33,16 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def read_instruments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the master CSV: header row skipped, columns bound by position."""
-    return spark.read.option("header", True).schema(INSTRUMENT_SCHEMA).csv(path)
+def read_instruments_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:
+    """Read the master CSV: header row skipped, columns bound by position.
+
+    With ``strict_header`` the header must name the declared columns, and a
+    file whose header differs fails instead of being bound by position.
+    """
+    reader = spark.read.option("header", True).schema(INSTRUMENT_SCHEMA)
+    if strict_header:
+        reader = reader.option("enforceSchema", False)
+    return reader.csv(path)
 
 
 def bind_by_position(raw: DataFrame) -> DataFrame:

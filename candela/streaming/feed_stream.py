@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candela.operators import intraday
+from candela.operators import bars, intraday
 from candela.plans.incremental import CANDLE_KEY, DELIVERY_ORDER, SummaryStore, apply_slice
 from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_latest, read_stored, replace_groups, table_exists
 from candela.sources import feed as feed_src
@@ -91,6 +91,30 @@ def daily_indicators_stream(
     return store.summary(spark)
 
 
+def period_bars_stream(
+    spark: SparkSession, stream: DataFrame, members: DataFrame, t: StreamTables, period: str
+) -> DataFrame:
+    """Keep one period's bars (week, month, ...) of every member current.
+
+    Each micro-batch merges its day candles into the candle history and
+    rebuilds the bars of the companies whose candles changed, so late and
+    corrected deliveries restate their bars and moving averages.
+    """
+    store = SummaryStore(
+        history_path=t.aux,
+        summary_path=t.table,
+        buckets=t.buckets,
+        build=lambda enriched: bars.period_bars(enriched, period),
+        group_col="ISIN_code",
+    )
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        apply_slice(spark, store, batch, members)
+
+    run_available(stream, handle, t.checkpoint)
+    return store.summary(spark)
+
+
 def minute_to_daily_bars_stream(spark: SparkSession, stream: DataFrame, t: StreamTables) -> DataFrame:
     """Daily bars of the one-minute feed; each minute counts with its latest delivery."""
 

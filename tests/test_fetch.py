@@ -22,7 +22,13 @@ def test_fetch_calls_once_per_request_and_keeps_failures(spark):
             return 500, "Internal Server Error", None
         return None, None, "timeout"
 
-    got = fetch_candles(requests, transport, partitions=2)
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(req):
+        calls.add(1)
+        return transport(req)
+
+    got = fetch_candles(requests, counting, partitions=2, materialise=True)
     rows = {r.instrument_key: r for r in got.collect()}
     assert len(rows) == 3
     assert rows["NSE_EQ|A"].http_status == 200 and rows["NSE_EQ|B"].http_status == 500
@@ -32,3 +38,5 @@ def test_fetch_calls_once_per_request_and_keeps_failures(spark):
     )
     candles, quarantine = ingest_candle_payloads(payloads)
     assert candles.count() == 1 and quarantine.count() == 2
+    # The saved responses are reused: every request was sent exactly once.
+    assert calls.value == 3

@@ -153,3 +153,20 @@ def test_etl_run_outputs(spark, sf_small):
     # Nulls are written as empty fields.
     daily_csv = spark.read.option("header", True).csv(out + "/export/historical_summ")
     assert daily_csv.where(F.col("last_close").isNull()).count() == result.daily.where(F.col("last_close").isNull()).count()
+
+
+def test_stream_period_bars_after_restart(spark, sf_small, split_feed):
+    files, landing = split_feed
+    members = jobs.members(spark, sf_small)
+    base = storage.new_work_dir(spark, "test-stream-bars")
+    wk = feed_stream.StreamTables(checkpoint=base + "/cp1", table=base + "/t1", aux=base + "/a1", buckets=8)
+    mo = feed_stream.StreamTables(checkpoint=base + "/cp2", table=base + "/t2", aux=base + "/a2", buckets=8)
+    _land(files[:2], landing)
+    for t, period in ((wk, "week"), (mo, "month")):
+        feed_stream.period_bars_stream(spark, feed_stream.feed_stream(spark, landing, max_files_per_trigger=1), members, t, period)
+    _land(files[2:], landing)
+    weekly = feed_stream.period_bars_stream(spark, feed_stream.feed_stream(spark, landing, max_files_per_trigger=1), members, wk, "week")
+    monthly = feed_stream.period_bars_stream(spark, feed_stream.feed_stream(spark, landing, max_files_per_trigger=1), members, mo, "month")
+    key = ["ISIN_code", "company_name", "industry", "period_start"]
+    assert_same_rows(weekly, jobs.weekly_summary(spark, sf_small).toPandas(), sort_cols=key)
+    assert_same_rows(monthly, jobs.monthly_summary(spark, sf_small).toPandas(), sort_cols=key)
