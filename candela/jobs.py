@@ -35,30 +35,37 @@ MARKET_ETF_KEY = "NSE_EQ|INQZZ0000019"
 
 
 def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle landing log as stored (text fields, every delivery)."""
     return read_table(spark, data_dir, "candle_feed")
 
 
 def raw_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instrument master as stored."""
     return read_table(spark, data_dir, "instrument_master")
 
 
 def raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical-candle service responses as stored."""
     return read_table(spark, data_dir, "candle_payloads")
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index member rows under the renamed columns, ISINs trimmed."""
     return members_src.load_index_members(read_table(spark, data_dir, "index_members"))
 
 
 def day_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current (latest delivered) candles of interval 'day'."""
     return feed_src.day_candles(raw_feed(spark, data_dir))
 
 
 def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current (latest delivered) candles of interval '1minute'."""
     return feed_src.minute_candles(raw_feed(spark, data_dir))
 
 
 def member_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current NSE equity day candles of index members with company attributes."""
     return universe.enriched_history(day_candles(spark, data_dir), members(spark, data_dir))
 
 
@@ -97,50 +104,62 @@ def first_n_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member candles with average price, intraday return, change, range, previous close, close delta and 3-day SMA."""
     return daily.daily_summary(member_candles(spark, data_dir))
 
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary with the 14-row simple-mean RSI, less four identity columns."""
     return daily.daily_indicators(member_candles(spark, data_dir))
 
 
 def close_to_close_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous close and close-to-close return (percent) per member instrument and day."""
     return daily.close_to_close_returns(member_candles(spark, data_dir))
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural-log close-to-close return per member instrument and day."""
     return daily.log_returns(member_candles(spark, data_dir))
 
 
 def rolling_volatility_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-row sample volatility of log returns, plain and annualised."""
     return daily.rolling_volatility(daily.log_returns(member_candles(spark, data_dir)))
 
 
 def bollinger_bands_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-row Bollinger bands of the close and %B."""
     return daily.bollinger_bands(member_candles(spark, data_dir))
 
 
 def sma_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the 50-row SMA of the close crosses the 200-row SMA."""
     return daily.sma_crossover_signals(member_candles(spark, data_dir))
 
 
 def drawdown_from_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running peak close and percentage drawdown from it."""
     return daily.drawdown_from_peak(member_candles(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest drawdown of each member instrument with its peak and trough dates."""
     return daily.max_drawdown(daily.drawdown_from_peak(member_candles(spark, data_dir)))
 
 
 def high_low_52_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 365-day high and low with new-high and new-low flags."""
     return daily.high_low_52_week(member_candles(spark, data_dir))
 
 
 def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose volume exceeds three times the mean of the previous 20 rows."""
     return daily.volume_spike_days(member_candles(spark, data_dir))
 
 
 def gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose open is at least 2% away from the previous close."""
     return daily.gap_days(member_candles(spark, data_dir))
 
 
@@ -148,34 +167,42 @@ def gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO-week bars per company with range, return and 3-week SMA of the close."""
     return bars.weekly_bars(member_candles(spark, data_dir))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month bars per company with range, return and 3-month SMA (named sma_2_month)."""
     return bars.monthly_bars(member_candles(spark, data_dir))
 
 
 def weekly_summary_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars with open and close taken newest-first, as the original report produced them."""
     return bars.weekly_bars(member_candles(spark, data_dir), open_close="newest_first")
 
 
 def monthly_summary_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars with open and close taken newest-first, as the original report produced them."""
     return bars.monthly_bars(member_candles(spark, data_dir), open_close="newest_first")
 
 
 def weekly_summary_merged_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars keyed by ISO week number alone, merging years as the original report did."""
     return bars.merged_weekly_bars(member_candles(spark, data_dir))
 
 
 def quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-quarter bars per company with range and return."""
     return bars.quarterly_bars(member_candles(spark, data_dir))
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year bars per company with range and return."""
     return bars.yearly_bars(member_candles(spark, data_dir))
 
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns pivoted to one row per company and year (m01..m12)."""
     return bars.monthly_return_matrix(bars.monthly_bars(member_candles(spark, data_dir)))
 
 
@@ -189,6 +216,7 @@ def load_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instrument_master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument counts per segment and type, with expiries and extra-pipe keys."""
     return instruments_src.instrument_master_profile(raw_instruments(spark, data_dir))
 
 
@@ -205,6 +233,7 @@ def plan_candle_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member ISIN: NSE instrument present, day-candle count, first and last candle date."""
     return universe.member_coverage_report(
         members(spark, data_dir), raw_instruments(spark, data_dir), day_candles(spark, data_dir)
     )
@@ -220,6 +249,7 @@ def ingest_candle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, candles and short candle arrays per response outcome."""
     return payloads_src.payload_failure_report(raw_payloads(spark, data_dir))
 
 
@@ -227,34 +257,42 @@ def payload_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candles_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current day candles of every instrument within the request date range (both inclusive)."""
     return quality.candles_in_date_range(day_candles(spark, data_dir), REQUEST_FROM_DATE, REQUEST_TO_DATE)
 
 
 def quarantine_bad_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row that fails validation, with the first rule it breaks."""
     return quality.quarantine_bad_candles(raw_feed(spark, data_dir))
 
 
 def candle_quality_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and interval: rows, batches, candles, invalid rows, repeats, revisions and span."""
     return quality.candle_quality_by_instrument(raw_feed(spark, data_dir))
 
 
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles whose deliveries differ, with the first and last delivered close and volume."""
     return quality.candle_revisions(cast_feed_candles(spark, data_dir))
 
 
 def forming_candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier deliveries of minute candles that differ from the final one."""
     return quality.forming_candle_corrections(cast_feed_candles(spark, data_dir))
 
 
 def late_candle_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-candle deliveries received more than one day after the candle's date."""
     return quality.late_candle_arrivals(cast_feed_candles(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches landed more than once as identical copies."""
     return quality.duplicate_deliveries(raw_feed(spark, data_dir))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days inside each day-candle series' span on which it has no candle."""
     return quality.missing_trading_days(day_candles(spark, data_dir))
 
 
@@ -262,22 +300,27 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars rolled up from current minute candles."""
     return intraday.minute_to_daily_bars(minute_candles(spark, data_dir))
 
 
 def minute_bars_30(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-minute bars aligned to the 09:15 session open."""
     return intraday.minute_bars(minute_candles(spark, data_dir), 30)
 
 
 def intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running volume-weighted average price within each trading day."""
     return intraday.intraday_vwap(minute_candles(spark, data_dir))
 
 
 def opening_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High and low of the first 15 minutes and whether the session broke them."""
     return intraday.opening_range(minute_candles(spark, data_dir))
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean share of the day's volume traded in each minute of the session."""
     return intraday.intraday_volume_profile(minute_candles(spark, data_dir))
 
 
@@ -289,34 +332,42 @@ def _member_returns_with_industry(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_gainers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best intraday returns among members on each trading day."""
     return cross_section.top_movers(daily_summary(spark, data_dir), 10, gainers=True)
 
 
 def top_losers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten worst intraday returns among members on each trading day."""
     return cross_section.top_movers(daily_summary(spark, data_dir), 10, gainers=False)
 
 
 def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry and day: mean close-to-close return, advancers, decliners, unchanged."""
     return cross_section.industry_daily_returns(_member_returns_with_industry(spark, data_dir))
 
 
 def industry_weekly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best weekly returns within each industry and week."""
     return cross_section.industry_weekly_leaders(weekly_summary(spark, data_dir))
 
 
 def return_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's percentile rank of close-to-close return within its day."""
     return cross_section.return_percentile_rank(close_to_close_returns(spark, data_dir))
 
 
 def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weight index level chained from daily mean member returns, 1000 on day one."""
     return cross_section.equal_weight_index(close_to_close_returns(spark, data_dir))
 
 
 def turnover_by_industry_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded value (close x volume), instruments and candles per industry and month."""
     return cross_section.turnover_by_industry_month(member_candles(spark, data_dir))
 
 
 def cross_listing_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage gap between the NSE and BSE closes of each ISIN and day."""
     return cross_section.cross_listing_divergence(day_candles(spark, data_dir))
 
 
@@ -330,6 +381,7 @@ def beta_to_hot_etf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily log returns for every same-industry member pair."""
     returns = daily.log_returns(member_candles(spark, data_dir), extra=["industry"])
     return cross_section.pair_return_correlation(returns)
 
@@ -338,18 +390,22 @@ def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_instruments_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct instruments landing candles per interval and candle date."""
     return approx.approx_distinct_instruments_daily(cast_feed_candles(spark, data_dir))
 
 
 def approx_return_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of close-to-close returns per industry."""
     return approx.approx_return_quantiles(_member_returns_with_industry(spark, data_dir))
 
 
 def approx_median_volume_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median daily volume per instrument with day candles."""
     return approx.approx_median_volume(day_candles(spark, data_dir))
 
 
 def approx_heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments holding a large share of landed rows (skew detection)."""
     return approx.heavy_instruments(raw_feed(spark, data_dir))
 
 
@@ -357,18 +413,22 @@ def approx_heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ema_close_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-day exponential moving average of the close."""
     return recursive.ema_close(member_candles(spark, data_dir), 20)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD (12, 26, 9): line, signal and histogram."""
     return recursive.macd(member_candles(spark, data_dir))
 
 
 def wilder_rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Textbook 14-day RSI with Wilder smoothing."""
     return recursive.wilder_rsi_table(member_candles(spark, data_dir), 14)
 
 
 def average_true_range_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourteen-day average true range with Wilder smoothing."""
     return recursive.average_true_range(member_candles(spark, data_dir), 14)
 
 
@@ -445,26 +505,31 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_candle_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle history kept current from the feed stream; survives restarts."""
     return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history"))
 
 
 def stream_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary with RSI kept current from the feed stream, restating late rows."""
     return feed_stream.daily_indicators_stream(
         spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators")
     )
 
 
 def stream_minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute-derived daily bars kept current from the feed stream."""
     return feed_stream.minute_to_daily_bars_stream(
         spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars")
     )
 
 
 def stream_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent candle per instrument and interval, kept in streaming state."""
     return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest"))
 
 
 def stream_arrivals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows and batches per UTC hour of arrival and interval, as a streaming aggregate."""
     return feed_stream.arrivals_per_hour_stream(
         spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals")
     )
