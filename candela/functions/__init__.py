@@ -8,7 +8,7 @@ from candela.functions.parsing import (
     url_encode_path,
 )
 from candela.functions.rounding import r2, exact_mean_r2, safe_div
-from candela.functions.calendar import exchange_date, utc_hour_start, unix_day
+from candela.functions.calendar import exchange_date, period_start, unix_day
 
 __all__ = [
     "exchange_timestamp",
@@ -20,6 +20,6 @@ __all__ = [
     "exact_mean_r2",
     "safe_div",
     "exchange_date",
-    "utc_hour_start",
+    "period_start",
     "unix_day",
 ]

@@ -2,7 +2,7 @@
 
 Candle times are exchange-local TIMESTAMP_NTZ values, so their dates and
 period starts are plain wall-clock arithmetic.  Arrival times
-(``received_at``) are instants; they are converted with explicit offsets.
+(``received_at``) are instants; they are converted with an explicit offset.
 """
 
 from __future__ import annotations
@@ -24,12 +24,6 @@ def exchange_date(instant: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
 
 
-def utc_hour_start(instant: str | Column) -> Column:
-    """The instant truncated to the start of its UTC hour (a TIMESTAMP)."""
-    secs = F.unix_seconds(_col(instant))
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
-
-
 def unix_day(ts: str | Column) -> Column:
     """Days since 1970-01-01 of a timestamp's wall-clock date (for range frames)."""
     return F.unix_date(F.to_date(_col(ts)))
@@ -37,6 +31,6 @@ def unix_day(ts: str | Column) -> Column:
 
 def period_start(ts: str | Column, period: str) -> Column:
     """First day (DATE) of the ISO week / month / quarter / year holding ``ts``."""
-    d = F.to_date(_col(ts))
-    unit = {"week": "week", "month": "month", "quarter": "quarter", "year": "year"}[period]
-    return F.trunc(d, unit)
+    if period not in ("week", "month", "quarter", "year"):
+        raise ValueError(f"unknown period {period!r}")
+    return F.trunc(F.to_date(_col(ts)), period)

@@ -36,8 +36,3 @@ def exact_mean_r2(x: str | Column) -> Column:
     double sum is not; the rounded value is returned as DOUBLE.
     """
     return F.round(F.avg(_col(x).cast(PRICE_DECIMAL)), 2).cast("double")
-
-
-def pct_change(new: str | Column, old: str | Column) -> Column:
-    """(new - old) / old * 100, NULL for a zero or NULL ``old``."""
-    return safe_div(_col(new) - _col(old), _col(old)) * 100

@@ -85,9 +85,16 @@ def current_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- members / universe
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the work root and read it back."""
+    path = storage.new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_index_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct member rows under the renamed columns, ISINs trimmed."""
-    return members(spark, data_dir)
+    """Distinct member rows under the renamed columns, ISINs trimmed; written as the members table."""
+    return _stored(spark, members(spark, data_dir), "members")
 
 
 def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +217,11 @@ def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed instrument list; rows whose key has no '|' are quarantined."""
-    instruments, _ = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
-    return instruments
+    """Typed instrument list, written as the instrument table; rows whose key
+    has no '|' are written to the instrument quarantine instead."""
+    instruments, quarantine = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
+    _stored(spark, quarantine, "instrument-quarantine")
+    return _stored(spark, instruments, "instruments")
 
 
 def instrument_master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +252,12 @@ def member_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_candle_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed candles of every successful historical-candle response."""
-    candles, _ = payloads_src.ingest_candle_payloads(raw_payloads(spark, data_dir))
-    return candles
+    """Typed candles of every successful historical-candle response, written as
+    the payload candle table; failed and malformed responses go to a
+    quarantine table with their reason."""
+    candles, quarantine = payloads_src.ingest_candle_payloads(raw_payloads(spark, data_dir))
+    _stored(spark, quarantine, "payload-quarantine")
+    return _stored(spark, candles, "payload-candles")
 
 
 def payload_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +274,12 @@ def candles_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row that fails validation, with the first rule it breaks."""
-    return quality.quarantine_bad_candles(raw_feed(spark, data_dir))
+    """Every landed row that fails validation, with the first rule it breaks,
+    written as the quarantine table; the clean rows are written as the table
+    passed downstream."""
+    clean, quarantine = quality.split_valid(raw_feed(spark, data_dir))
+    _stored(spark, clean, "clean-feed")
+    return _stored(spark, quarantine, "feed-quarantine")
 
 
 def candle_quality_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:

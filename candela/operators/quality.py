@@ -69,6 +69,11 @@ def clean_candles(feed: DataFrame) -> DataFrame:
     return validate_feed(feed).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
+def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean raw rows, quarantined rows with their reason) from one validation pass."""
+    return clean_candles(feed), quarantine_bad_candles(feed)
+
+
 def candle_quality_by_instrument(feed: DataFrame) -> DataFrame:
     """Per instrument and interval: rows, batches, candles, invalid rows,
     exact repeats, revised candles and the valid time span."""

@@ -49,18 +49,6 @@ CURRENT_COLUMNS = [
 ]
 
 
-CURRENT_SCHEMA = T.StructType(
-    [
-        T.StructField("instrument_key", T.StringType()),
-        T.StructField("interval", T.StringType()),
-        T.StructField("timestamp", T.TimestampNTZType()),
-        *[T.StructField(c, T.DoubleType()) for c in NUMBER_FIELDS],
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
-
-
 def empty_feed(spark) -> DataFrame:
     """An empty raw feed table with the declared schema."""
     return spark.createDataFrame([], FEED_SCHEMA)

@@ -40,3 +40,46 @@ def test_fetch_calls_once_per_request_and_keeps_failures(spark):
     assert candles.count() == 1 and quarantine.count() == 2
     # The saved responses are reused: every request was sent exactly once.
     assert calls.value == 3
+
+
+class _FakeResponse:
+    status = 200
+
+    def __init__(self, body: bytes):
+        self._body = body
+
+    def read(self):
+        return self._body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_builds_the_url_and_captures_errors(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from candela.sources.fetch import HttpTransport
+
+    seen = []
+
+    # Made-up service behaviour: one success, one HTTP error, one network failure.
+    def fake_urlopen(req, timeout):
+        seen.append((req.full_url, req.get_header("Accept"), timeout))
+        if "A" in req.full_url:
+            return _FakeResponse(b'{"status":"success","data":{"candles":[]}}')
+        if "B" in req.full_url:
+            raise urllib.error.HTTPError(req.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+        raise OSError("network unreachable")
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    t = HttpTransport("https://service.example/v2/historical-candle/", timeout=3.0)
+    assert t({"request_path": "NSE_EQ%7CA/day/2024-11-02/2024-10-02"})[0] == 200
+    assert t({"request_path": "NSE_EQ%7CB/day/2024-11-02/2024-10-02"})[:2] == (429, "slow down")
+    status, body, error = t({"request_path": "NSE_EQ%7CC/day/2024-11-02/2024-10-02"})
+    assert status is None and body is None and "network unreachable" in error
+    assert seen[0] == ("https://service.example/v2/historical-candle/NSE_EQ%7CA/day/2024-11-02/2024-10-02", "application/json", 3.0)

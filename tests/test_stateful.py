@@ -170,3 +170,28 @@ def test_stream_period_bars_after_restart(spark, sf_small, split_feed):
     key = ["ISIN_code", "company_name", "industry", "period_start"]
     assert_same_rows(weekly, jobs.weekly_summary(spark, sf_small).toPandas(), sort_cols=key)
     assert_same_rows(monthly, jobs.monthly_summary(spark, sf_small).toPandas(), sort_cols=key)
+
+
+def test_incremental_slice_touches_only_changed_instruments_and_replays_cleanly(spark, sf_small):
+    feed = jobs.raw_feed(spark, sf_small)
+    members = jobs.members(spark, sf_small)
+    store = incremental.SummaryStore(
+        history_path=storage.new_work_dir(spark, "test-hist2"),
+        summary_path=storage.new_work_dir(spark, "test-summ2"),
+        buckets=8,
+    )
+    slices = incremental.year_slices(feed)
+    for start, end in slices[:-1]:
+        incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
+    before = store.summary(spark).toPandas()
+    last = incremental.slice_by_arrival(feed, *slices[-1])
+    affected = {r.instrument_key for r in incremental.apply_slice(spark, store, last, members).collect()}
+    after = store.summary(spark).toPandas()
+    untouched_before = before[~before["instrument_key"].isin(affected)]
+    untouched_after = after[~after["instrument_key"].isin(affected)]
+    key = ["instrument_key", "timestamp"]
+    assert untouched_before.sort_values(key).reset_index(drop=True).equals(untouched_after.sort_values(key).reset_index(drop=True))
+    # Replaying the same slice changes no candle, so no instrument is recomputed.
+    assert incremental.apply_slice(spark, store, last, members).count() == 0
+    replayed = store.summary(spark).toPandas()
+    assert replayed.sort_values(key).reset_index(drop=True).equals(after.sort_values(key).reset_index(drop=True))
