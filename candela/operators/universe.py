@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.parsing import instrument_segment, isin_of_key
+from candela.functions.parsing import isin_of_key
 
 NSE_EQUITY = "NSE_EQ"
 
@@ -33,16 +33,16 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def select_universe(instruments: DataFrame, members: DataFrame) -> DataFrame:
-    """NSE equity instruments whose ISIN is a member's (trimmed, exact) ISIN.
+def select_universe(instruments: DataFrame, members: DataFrame, segment: str = NSE_EQUITY) -> DataFrame:
+    """Instruments of ``segment`` whose ISIN is a member's (trimmed, exact) ISIN.
 
     One row per qualifying instrument and matching distinct member row:
-    ``instrument_key, ISIN_code, company_name, industry, symbol``.
+    ``instrument_key, ISIN_code, company_name, industry, symbol``.  The
+    segment is the text before the first '|' of the key.
     """
-    inst = instruments.where(
-        F.col("instrument_key").startswith(NSE_EQUITY + "|")
-    ).select("instrument_key", isin_of_key("instrument_key").alias("ISIN_code"))
-    inst = inst.where(instrument_segment("instrument_key") == NSE_EQUITY)
+    inst = instruments.where(F.col("instrument_key").startswith(segment + "|")).select(
+        "instrument_key", isin_of_key("instrument_key").alias("ISIN_code")
+    )
     m = members.select("ISIN_code", "company_name", "industry", "symbol").where(
         F.col("ISIN_code").isNotNull()
     )

@@ -83,3 +83,28 @@ def test_http_transport_builds_the_url_and_captures_errors(monkeypatch):
     status, body, error = t({"request_path": "NSE_EQ%7CC/day/2024-11-02/2024-10-02"})
     assert status is None and body is None and "network unreachable" in error
     assert seen[0] == ("https://service.example/v2/historical-candle/NSE_EQ%7CA/day/2024-11-02/2024-10-02", "application/json", 3.0)
+
+
+def test_candle_history_of_the_first_members(spark):
+    from candela.plans.history import candle_history
+
+    # Made-up instruments, members and service answers.
+    instruments = spark.createDataFrame(
+        [("NSE_EQ|INQ1",), ("NSE_EQ|INQ2",), ("BSE_EQ|INQ1",), ("NSE_EQ|INQ9",)], "instrument_key string"
+    )
+    members = spark.createDataFrame(
+        [("Alpha Ltd.", "Metals", "ALPHA", "EQ", "INQ1"), ("Beta Ltd.", "Metals", "BETA", "EQ", "INQ2"),
+         ("Zeta Ltd.", "Metals", "ZETA", "EQ", "INQ9")],
+        "company_name string, industry string, symbol string, series string, ISIN_code string",
+    )
+    body = '{"status":"success","data":{"candles":[["2024-10-04T00:00:00+05:30",2,3,1,2.5,10,0],["2024-10-03T00:00:00+05:30",1,2,0.5,1.5,5,0]]}}'
+
+    def transport(req):
+        return (200, body, None) if "INQ1" in req["request_path"] else (500, "error", None)
+
+    got = candle_history(instruments, members, transport, n=2)
+    assert got.requests.count() == 2
+    rows = got.candles.collect()
+    assert [c for c in got.candles.columns[:2]] == ["ISIN_code", "instrument_key"]
+    assert {r.instrument_key for r in rows} == {"NSE_EQ|INQ1"} and len(rows) == 2
+    assert [r.reason for r in got.quarantine.collect()] == ["http_error"]
