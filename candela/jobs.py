@@ -563,3 +563,16 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.period_bars_stream(
         spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly"), "month"
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def sector_rotation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ranking of industries by mean member monthly return, with rank changes."""
+    return cross_section.sector_rotation(monthly_summary(spark, data_dir))
+
+
+def rsi_divergence_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days where a 20-row price extreme is not confirmed by the RSI."""
+    return daily.rsi_divergence_days(daily_indicators(spark, data_dir))

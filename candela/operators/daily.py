@@ -275,3 +275,26 @@ def gap_days(enriched: DataFrame, threshold_pct: float = 2.0) -> DataFrame:
         .where(F.abs("gap_pct") >= threshold_pct)
         .withColumn("direction", F.when(F.col("gap_pct") > 0, F.lit("up")).otherwise(F.lit("down")))
     )
+
+
+def rsi_divergence_days(indicators: DataFrame, length: int = 20) -> DataFrame:
+    """Days where price and the RSI disagree at a ``length``-row extreme.
+
+    'bearish': the close equals the highest close of the full ``length``-row
+    window while the RSI is below the highest RSI of that window; 'bullish':
+    the close equals the lowest close while the RSI is above the lowest RSI.
+    Series are keyed by ISIN_code, as the daily indicators are.
+    """
+    frame = _rows(-(length - 1), key="ISIN_code")
+    full = F.count("close").over(frame) == length
+    hi_c, lo_c = F.max("close").over(frame), F.min("close").over(frame)
+    hi_r, lo_r = F.max("rsi").over(frame), F.min("rsi").over(frame)
+    c, r = F.col("close"), F.col("rsi")
+    signal = (
+        F.when(full & (c == hi_c) & (r < hi_r), F.lit("bearish"))
+        .when(full & (c == lo_c) & (r > lo_r), F.lit("bullish"))
+    )
+    return (
+        indicators.select("ISIN_code", "company_name", "timestamp", "close", "rsi", signal.alias("signal"))
+        .where(F.col("signal").isNotNull())
+    )

@@ -324,3 +324,37 @@ WHERE b.period_start IS NULL OR a.period_start IS NULL OR {differs}
 
 # Weekly bars changed by deliveries received on or after 2024-07-01 UTC.
 BACKFILL_RESTATEMENT_SQL = _backfill_sql("2024-07-01 00:00:00+00")
+
+
+def _rotation_sql() -> str:
+    from candela.operators.bars_sql import MONTHLY_SUMMARY_SQL
+
+    return f"""
+WITH p AS (SELECT industry, period_start, count(*) AS members, avg(monthly_return) AS mean_return
+           FROM ({MONTHLY_SUMMARY_SQL}) m WHERE monthly_return IS NOT NULL GROUP BY industry, period_start),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY period_start ORDER BY mean_return DESC, industry ASC NULLS LAST) AS INTEGER) AS rank FROM p)
+SELECT period_start, industry, members, mean_return, rank,
+       CAST(lag(rank) OVER (PARTITION BY industry ORDER BY period_start) - rank AS INTEGER) AS rank_change
+FROM r
+"""
+
+
+def _divergence_sql() -> str:
+    from candela.operators.daily_sql import DAILY_INDICATORS_SQL
+
+    w = "PARTITION BY ISIN_code ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW"
+    return f"""
+WITH x AS (SELECT ISIN_code, company_name, timestamp, close, rsi,
+                  count(close) OVER ({w}) AS n, max(close) OVER ({w}) AS hc, min(close) OVER ({w}) AS lc,
+                  max(rsi) OVER ({w}) AS hr, min(rsi) OVER ({w}) AS lr
+           FROM ({DAILY_INDICATORS_SQL}) d),
+s AS (SELECT *, CASE WHEN n = 20 AND close = hc AND rsi < hr THEN 'bearish'
+                     WHEN n = 20 AND close = lc AND rsi > lr THEN 'bullish' END AS signal FROM x)
+SELECT ISIN_code, company_name, timestamp, close, rsi, signal FROM s WHERE signal IS NOT NULL
+"""
+
+
+# Industries ranked by mean member monthly return, with the change of rank.
+SECTOR_ROTATION_MONTHLY_SQL = _rotation_sql()
+# Days where a 20-row price extreme is not confirmed by the RSI.
+RSI_DIVERGENCE_DAYS_SQL = _divergence_sql()

@@ -37,6 +37,8 @@ CASES = [
     ("backfill_restatement", reports_sql.BACKFILL_RESTATEMENT_SQL, ["ISIN_code", "company_name", "industry", "period_start"]),
     ("stream_latest_candle", reports_sql.STREAM_LATEST_CANDLE_SQL, ["instrument_key", "interval"]),
     ("stream_arrivals_per_hour", reports_sql.STREAM_ARRIVALS_PER_HOUR_SQL, ["window_start", "interval"]),
+    ("sector_rotation_monthly", reports_sql.SECTOR_ROTATION_MONTHLY_SQL, ["period_start", "industry"]),
+    ("rsi_divergence_days", reports_sql.RSI_DIVERGENCE_DAYS_SQL, ["ISIN_code", "timestamp"]),
 ]
 
 
