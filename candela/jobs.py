@@ -453,6 +453,13 @@ def average_true_range_14(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESTATEMENT_CUTOFF = "2024-07-01T00:00:00Z"
 FEED_FILE = "candle_feed.parquet"
+# Months of candle history the stored tables are partitioned over.
+HISTORY_MONTHS = 48
+
+
+def _buckets(spark: SparkSession, data_dir: str) -> int:
+    """Buckets per month sized from the landing log, about 128 MB a partition."""
+    return storage.buckets_for(spark, f"{data_dir.rstrip('/')}/{FEED_FILE}", periods=HISTORY_MONTHS)
 
 
 def candle_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,12 +492,14 @@ def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
         storage.merge_latest(
             spark,
             path,
-            candles.withColumn("_day", F.to_date("timestamp")),
+            candles,
             key=incremental.CANDLE_KEY,
             order=incremental.DELIVERY_ORDER,
-            bucket_cols=["instrument_key", "_day"],
+            bucket_cols=["instrument_key"],
+            buckets=_buckets(spark, data_dir),
+            period_col="timestamp",
         )
-    return storage.read_stored(spark, path).drop("_day")
+    return storage.read_stored(spark, path)
 
 
 def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,6 +509,7 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = incremental.SummaryStore(
         history_path=storage.new_work_dir(spark, "day-history"),
         summary_path=storage.new_work_dir(spark, "daily-summary"),
+        buckets=_buckets(spark, data_dir),
     )
     for start, end in incremental.year_slices(feed):
         incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), m)
@@ -511,9 +521,11 @@ def backfill_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.backfill_restatement(raw_feed(spark, data_dir), members(spark, data_dir), RESTATEMENT_CUTOFF)
 
 
-def _stream_tables(spark: SparkSession, name: str) -> feed_stream.StreamTables:
+def _stream_tables(spark: SparkSession, name: str, data_dir: str) -> feed_stream.StreamTables:
     base = storage.new_work_dir(spark, name)
-    return feed_stream.StreamTables(checkpoint=f"{base}/checkpoint", table=f"{base}/table", aux=f"{base}/aux")
+    return feed_stream.StreamTables(
+        checkpoint=f"{base}/checkpoint", table=f"{base}/table", aux=f"{base}/aux", buckets=_buckets(spark, data_dir)
+    )
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,46 +534,46 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_candle_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle history kept current from the feed stream; survives restarts."""
-    return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history"))
+    return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history", data_dir))
 
 
 def stream_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary with RSI kept current from the feed stream, restating late rows."""
     return feed_stream.daily_indicators_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators")
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators", data_dir)
     )
 
 
 def stream_minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute-derived daily bars kept current from the feed stream."""
     return feed_stream.minute_to_daily_bars_stream(
-        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars")
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars", data_dir)
     )
 
 
 def stream_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent candle per instrument and interval, kept in streaming state."""
-    return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest"))
+    return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest", data_dir))
 
 
 def stream_arrivals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows and batches per UTC hour of arrival and interval, as a streaming aggregate."""
     return feed_stream.arrivals_per_hour_stream(
-        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals")
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals", data_dir)
     )
 
 
 def stream_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly bars kept current from the feed stream; late deliveries restate their weeks."""
     return feed_stream.period_bars_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-weekly"), "week"
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-weekly", data_dir), "week"
     )
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bars kept current from the feed stream."""
     return feed_stream.period_bars_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly"), "month"
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly", data_dir), "month"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import daily, universe
-from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_latest, read_stored, replace_groups, table_exists
+from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, merge_latest, read_stored, replace_groups, table_exists
 from candela.functions.parsing import isin_of_key
 from candela.sources import feed as feed_src
 
@@ -87,6 +87,7 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
         order=DELIVERY_ORDER,
         bucket_cols=["instrument_key"],
         buckets=store.buckets,
+        period_col="timestamp",
     )
     affected = changed.select("instrument_key").distinct().withColumn(
         BUCKET, bucket_of(["instrument_key"], store.buckets)
@@ -95,7 +96,7 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
         return affected.drop(BUCKET)
     history = spark.read.parquet(store.history_path).join(
         F.broadcast(affected.select(BUCKET).distinct()), BUCKET, "left_semi"
-    ).join(affected, ["instrument_key", BUCKET], "left_semi").drop(BUCKET)
+    ).join(affected, ["instrument_key", BUCKET], "left_semi").drop(BUCKET, PERIOD)
     rows = store.rows(universe.enriched_history(history, members))
     keys = affected.drop(BUCKET)
     if store.group_col == "ISIN_code":

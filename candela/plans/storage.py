@@ -1,13 +1,19 @@
 """Stored tables and the latest-wins merge.
 
 A stored table is a Parquet directory partitioned by a hash bucket of its
-merge key.  ``merge_latest`` upserts a batch of rows: for every key the row
-with the greatest ordering value wins, whichever side it comes from.  The
-rule is a maximum, so applying batches in any order or applying one batch
-twice gives the same table.  Only the buckets the batch touches are read
-(dynamic partition pruning through a semi-join on the bucket) and rewritten
-(dynamic partition overwrite); the merged rows are checkpointed before the
-write so the write never reads the directory it replaces.
+merge key and, optionally, by the month of a date column (``period_col``).
+``merge_latest`` upserts a batch of rows: for every key the row with the
+greatest ordering value wins, whichever side it comes from.  The rule is a
+maximum, so applying batches in any order or applying one batch twice gives
+the same table.  Only the partitions the batch touches are read (dynamic
+partition pruning through a semi-join on the partition columns) and
+rewritten (dynamic partition overwrite); the merged rows are checkpointed
+before the write so the write never reads the directory it replaces.
+
+Candle updates are local in time (re-sent recent candles, late batches of a
+few weeks), so partitioning by candle month keeps the rewritten share of a
+history small; choose ``buckets`` so that one (month, bucket) partition is
+around the target file size.
 
 Scratch and table folders live under the session's checkpoint directory
 (``spark.checkpoint.dir``), which a cluster points at shared storage.
@@ -15,12 +21,14 @@ Scratch and table folders live under the session's checkpoint directory
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+PERIOD = "_period"
 DEFAULT_BUCKETS = 64
 
 
@@ -45,40 +53,72 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once at least one bucket partition has been written at ``path``."""
+    """True once at least one partition has been written at ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
         return False
-    return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(jpath))
+    prefixes = (BUCKET + "=", PERIOD + "=")
+    return any(st.getPath().getName().startswith(prefixes) for st in fs.listStatus(jpath))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a metadata call, no scan)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0
+
+
+def buckets_for(spark: SparkSession, source_path: str, periods: int = 1, target_bytes: int = 128 * 1024**2) -> int:
+    """Bucket count that gives partitions of about ``target_bytes`` for a
+    table as large as ``source_path`` spread over ``periods`` months."""
+    return max(1, math.ceil(stored_bytes(spark, source_path) / (target_bytes * max(1, periods))))
 
 
 def bucket_of(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def _partitioning(
+    df: DataFrame, bucket_cols: list[str], buckets: int, period_col: str | None
+) -> tuple[DataFrame, list[str]]:
+    """Add the partition columns: the month of ``period_col`` (if any) and the bucket."""
+    out = df.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
+    if period_col is None:
+        return out, [BUCKET]
+    return out.withColumn(PERIOD, F.trunc(F.to_date(period_col), "month")), [PERIOD, BUCKET]
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (descending comparison)."""
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the bucket partitions present in ``df``."""
+def write_partitions(df: DataFrame, path: str, parts: list[str]) -> None:
+    """Overwrite exactly the partitions present in ``df``."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
 def read_stored(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
-    """The stored table without its bucket column; ``empty`` if nothing was written yet."""
+    """The stored table without its partition columns; ``empty`` if nothing was written yet."""
     if empty is not None and not table_exists(spark, path):
         return empty
-    return spark.read.parquet(path).drop(BUCKET)
+    df = spark.read.parquet(path)
+    return df.drop(*[c for c in (BUCKET, PERIOD) if c in df.columns])
+
+
+def _touched(stored: DataFrame, parts_df: DataFrame, parts: list[str]) -> DataFrame:
+    # The touched partitions number at most months x buckets, so the list is
+    # broadcast, and the semi-join lets Spark prune the other partitions.
+    return stored.join(F.broadcast(parts_df.select(*parts).distinct()), parts, "left_semi")
 
 
 def merge_latest(
@@ -89,30 +129,27 @@ def merge_latest(
     order: list[str],
     bucket_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    period_col: str | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into the table at ``path``; the greatest ``order`` wins.
 
     Returns the winning rows of the batch that changed the table (new keys
     or rows that beat the stored version).
     """
-    bcols = bucket_cols or key
-    batch = latest_per_key(updates, key, order).withColumn(BUCKET, bucket_of(bcols, buckets))
+    batch, parts = _partitioning(latest_per_key(updates, key, order), bucket_cols or key, buckets, period_col)
     if not table_exists(spark, path):
         merged = batch.checkpoint()
-        write_buckets(merged, path)
-        return merged.drop(BUCKET)
-    stored = spark.read.parquet(path)
-    touched = batch.select(BUCKET).distinct()
-    # The bucket list holds at most ``buckets`` rows, so broadcasting it is bounded.
-    current = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+        write_partitions(merged, path, parts)
+        return merged.drop(*parts)
+    current = _touched(spark.read.parquet(path), batch, parts)
     cols = batch.columns
     # On a tie the stored row stays, so re-applying a batch changes nothing.
     both = current.select(*cols).withColumn("_stored", F.lit(True)).unionByName(
         batch.withColumn("_stored", F.lit(False))
     )
     merged = latest_per_key(both, key, order + ["_stored"]).checkpoint()
-    changed = merged.where(~F.col("_stored")).drop("_stored", BUCKET)
-    write_buckets(merged.drop("_stored"), path)
+    changed = merged.where(~F.col("_stored")).drop("_stored", *parts)
+    write_partitions(merged.drop("_stored"), path, parts)
     return changed
 
 
@@ -123,19 +160,22 @@ def replace_groups(
     groups: DataFrame,
     group_cols: list[str],
     buckets: int = DEFAULT_BUCKETS,
+    period_col: str | None = None,
 ) -> None:
     """Replace every stored row of the given groups by ``rows``.
 
-    ``groups`` lists the group keys being rewritten (also those that now have
-    no rows); rows of other groups in the touched buckets are kept.
+    ``groups`` lists the group keys being rewritten; rows of other groups in
+    the touched partitions are kept.  ``period_col``, if given, must be one
+    of ``group_cols`` so that a group lies in one month.
     """
-    fresh = rows.withColumn(BUCKET, bucket_of(group_cols, buckets))
-    g = groups.select(*group_cols).distinct().withColumn(BUCKET, bucket_of(group_cols, buckets))
+    if period_col is not None and period_col not in group_cols:
+        raise ValueError("period_col must be one of the group columns")
+    fresh, parts = _partitioning(rows, group_cols, buckets, period_col)
+    g, _ = _partitioning(groups.select(*group_cols).distinct(), group_cols, buckets, period_col)
     if not table_exists(spark, path):
-        write_buckets(fresh.checkpoint(), path)
+        write_partitions(fresh.checkpoint(), path, parts)
         return
     stored = spark.read.parquet(path)
-    touched = g.select(BUCKET).distinct()
-    kept = stored.join(F.broadcast(touched), BUCKET, "left_semi").join(g, group_cols + [BUCKET], "left_anti")
+    kept = _touched(stored, g, parts).join(g, group_cols + parts, "left_anti")
     merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    write_buckets(merged, path)
+    write_partitions(merged, path, parts)

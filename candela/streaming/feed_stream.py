@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import bars, intraday
 from candela.plans.incremental import CANDLE_KEY, DELIVERY_ORDER, SummaryStore, apply_slice
-from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, bucket_of, merge_latest, read_stored, replace_groups, table_exists
+from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, merge_latest, read_stored, replace_groups, table_exists
 from candela.sources import feed as feed_src
 
 
@@ -61,21 +61,19 @@ def upsert_candle_history(spark: SparkSession, stream: DataFrame, t: StreamTable
     """Merge the stream into the candle history (latest delivery wins)."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        candles = feed_src.current_candles(batch).withColumn("_day", F.to_date("timestamp"))
         merge_latest(
             spark,
             t.table,
-            candles,
+            feed_src.current_candles(batch),
             key=CANDLE_KEY,
             order=DELIVERY_ORDER,
-            # Bucketing by day spreads a heavily polled instrument over many buckets.
-            bucket_cols=["instrument_key", "_day"],
+            bucket_cols=["instrument_key"],
             buckets=t.buckets,
+            period_col="timestamp",
         )
 
     run_available(stream, handle, t.checkpoint)
-    empty = feed_src.current_candles(feed_src.empty_feed(spark)).withColumn("_day", F.lit(None).cast("date"))
-    return read_stored(spark, t.table, empty).drop("_day")
+    return read_stored(spark, t.table, feed_src.current_candles(feed_src.empty_feed(spark)))
 
 
 def daily_indicators_stream(
@@ -122,20 +120,28 @@ def minute_to_daily_bars_stream(spark: SparkSession, stream: DataFrame, t: Strea
         minutes = feed_src.current_candles(batch.where(F.col("interval") == "1minute")).withColumn(
             "day", F.to_date("timestamp")
         )
+        # Bucketing by (instrument, day) spreads a heavily polled instrument
+        # over many partitions of its month.
         changed = merge_latest(
             spark, t.aux, minutes, key=CANDLE_KEY, order=DELIVERY_ORDER,
-            bucket_cols=["instrument_key", "day"], buckets=t.buckets,
+            bucket_cols=["instrument_key", "day"], buckets=t.buckets, period_col="day",
+        )
+        touched = (
+            changed.select("instrument_key", "day").distinct()
+            .withColumn(BUCKET, bucket_of(["instrument_key", "day"], t.buckets))
+            .withColumn(PERIOD, F.trunc("day", "month"))
+            .checkpoint()
         )
-        touched = changed.select("instrument_key", "day").distinct().withColumn(
-            BUCKET, bucket_of(["instrument_key", "day"], t.buckets)
-        ).checkpoint()
         if not table_exists(spark, t.aux):
             return
         history = spark.read.parquet(t.aux).join(
-            F.broadcast(touched.select(BUCKET).distinct()), BUCKET, "left_semi"
-        ).join(touched, ["instrument_key", "day", BUCKET], "left_semi").drop(BUCKET, "day")
+            F.broadcast(touched.select(PERIOD, BUCKET).distinct()), [PERIOD, BUCKET], "left_semi"
+        ).join(touched, ["instrument_key", "day"], "left_semi").drop(BUCKET, PERIOD, "day")
         bars = intraday.minute_to_daily_bars(history)
-        replace_groups(spark, t.table, bars, touched.drop(BUCKET), ["instrument_key", "day"], t.buckets)
+        replace_groups(
+            spark, t.table, bars, touched.select("instrument_key", "day"), ["instrument_key", "day"],
+            t.buckets, period_col="day",
+        )
 
     run_available(stream, handle, t.checkpoint)
     empty = intraday.minute_to_daily_bars(feed_src.minute_candles(feed_src.empty_feed(spark)))
