@@ -6,11 +6,14 @@ results are derived from that one snapshot, so they always agree with each
 other and the feed is de-duplicated only once.  Results are written as
 Parquet tables, published as views and exported as CSV (header row, NULL as
 an empty field, overwriting the previous run); the weekly and monthly
-exports are sorted by company name and period start.
+exports are sorted by company name and period start.  The four tables (and
+then the four exports) are independent, so they are submitted as concurrent
+Spark jobs and share the cluster instead of queueing one after another.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +53,25 @@ def run_candle_etl(
     candles = universe.enriched_history(feed_src.day_candles(feed), members)
     member_candles = _store(candles, f"{out}/member_candles")
 
-    tables = {
-        "daily": _store(daily.daily_summary(member_candles), f"{out}/tables/historical_summ"),
-        "weekly": _store(bars.weekly_bars(member_candles), f"{out}/tables/weekly_summ"),
-        "monthly": _store(bars.monthly_bars(member_candles), f"{out}/tables/monthly_summ"),
-        "rsi": _store(daily.daily_indicators(member_candles), f"{out}/tables/rsi_14"),
+    plans = {
+        "daily": (daily.daily_summary(member_candles), "historical_summ"),
+        "weekly": (bars.weekly_bars(member_candles), "weekly_summ"),
+        "monthly": (bars.monthly_bars(member_candles), "monthly_summ"),
+        "rsi": (daily.daily_indicators(member_candles), "rsi_14"),
     }
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {k: pool.submit(_store, df, f"{out}/tables/{name}") for k, (df, name) in plans.items()}
+        tables = {k: f.result() for k, f in futures.items()}
     chosen = universe.first_n_constituents(members, universe_size)
     names = publish_views(tables, extra={"instrument": instruments, "nifty_5": chosen})
 
-    _export_csv(tables["daily"], f"{out}/export/historical_summ")
-    _export_csv(bars.sort_for_report(tables["weekly"]), f"{out}/export/weekly_summ")
-    _export_csv(bars.sort_for_report(tables["monthly"]), f"{out}/export/monthly_summ")
-    _export_csv(tables["rsi"], f"{out}/export/rsi_14")
+    exports = {
+        "historical_summ": tables["daily"],
+        "weekly_summ": bars.sort_for_report(tables["weekly"]),
+        "monthly_summ": bars.sort_for_report(tables["monthly"]),
+        "rsi_14": tables["rsi"],
+    }
+    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+        for f in [pool.submit(_export_csv, df, f"{out}/export/{name}") for name, df in exports.items()]:
+            f.result()
     return EtlOutputs(tables["daily"], tables["weekly"], tables["monthly"], tables["rsi"], names)
