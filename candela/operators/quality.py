@@ -183,15 +183,18 @@ def late_candle_arrivals(typed: DataFrame, max_lag_days: int = 1) -> DataFrame:
 
 
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
-    """Batches landed more than once as identical copies."""
-    copies = feed.groupBy("batch_id", "instrument_key", "interval", "ts").agg(
-        F.count("*").alias("_copies"), F.min("received_at").alias("_received_at")
+    """Batches landed more than once as identical copies.
+
+    A batch carries one instrument and one arrival time, so both are part of
+    the grouping key: every aggregate then stays a fixed-width hash
+    aggregate with map-side combining.
+    """
+    copies = feed.groupBy("batch_id", "instrument_key", "received_at", "interval", "ts").agg(
+        F.count("*").alias("_copies")
     )
     return (
-        copies.groupBy("batch_id")
+        copies.groupBy("batch_id", "instrument_key", "received_at")
         .agg(
-            F.min("instrument_key").alias("instrument_key"),
-            F.min("_received_at").alias("received_at"),
             F.count("*").alias("distinct_rows"),
             F.sum("_copies").alias("total_rows"),
             F.max("_copies").alias("copies"),

@@ -195,3 +195,17 @@ def test_incremental_slice_touches_only_changed_instruments_and_replays_cleanly(
     assert incremental.apply_slice(spark, store, last, members).count() == 0
     replayed = store.summary(spark).toPandas()
     assert replayed.sort_values(key).reset_index(drop=True).equals(after.sort_values(key).reset_index(drop=True))
+
+
+def test_incremental_summary_on_odd_rows(spark, odd_dir):
+    feed = jobs.raw_feed(spark, odd_dir)
+    members = jobs.members(spark, odd_dir)
+    store = incremental.SummaryStore(
+        history_path=storage.new_work_dir(spark, "test-odd-hist"),
+        summary_path=storage.new_work_dir(spark, "test-odd-summ"),
+        with_rsi=True,
+        buckets=4,
+    )
+    for start, end in reversed(incremental.year_slices(feed)):
+        incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
+    assert_same_rows(store.summary(spark), jobs.daily_indicators(spark, odd_dir).toPandas(), sort_cols=["ISIN_code", "timestamp"])
