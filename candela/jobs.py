@@ -21,7 +21,7 @@ from candela.sources.tables import read_table
 from candela.plans import etl_run, incremental, restatement, storage, views
 from candela.streaming import feed_stream
 
-# Parameters of the original batch run.
+# Default parameters of the batch run: the request window and universe size.
 REQUEST_FROM_DATE = "2024-10-02"
 REQUEST_TO_DATE = "2024-11-02"
 REQUEST_INTERVAL = "day"
@@ -103,7 +103,7 @@ def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_n_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five members by company name: the original 'top 5' universe."""
+    """The first five members by company name: the 'top 5' processing universe."""
     return universe.first_n_constituents(members(spark, data_dir), UNIVERSE_SIZE)
 
 
@@ -184,17 +184,17 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_summary_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly bars with open and close taken newest-first, as the original report produced them."""
+    """Weekly bars in the newest-first mode: open from the latest candle, close from the earliest."""
     return bars.weekly_bars(member_candles(spark, data_dir), open_close="newest_first")
 
 
 def monthly_summary_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly bars with open and close taken newest-first, as the original report produced them."""
+    """Monthly bars in the newest-first mode: open from the latest candle, close from the earliest."""
     return bars.monthly_bars(member_candles(spark, data_dir), open_close="newest_first")
 
 
 def weekly_summary_merged_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly bars keyed by ISO week number alone, merging years as the original report did."""
+    """Weekly bars keyed by ISO week number alone, so equal week numbers of different years merge."""
     return bars.merged_weekly_bars(member_candles(spark, data_dir))
 
 

@@ -9,9 +9,9 @@ hash aggregate with partial (map-side) aggregation: open and close are
 ``min_by``/``max_by`` over the candle time, high/low are max/min, and the
 average close is an exact decimal mean, which does not depend on row order.
 
-Two variants reproduce the original report's quirks on request:
+Two compatibility modes serve reports that were built differently:
 ``open_close="newest_first"`` takes open from the period's latest candle and
-close from its earliest (the original read candles newest first), and
+close from its earliest (as when candles are read newest first), and
 ``merged_weekly_bars`` groups by week number alone, merging years.
 """
 
@@ -33,8 +33,8 @@ PERIODS = {
     "year": ("yearly", "year", F.year),
 }
 
-# Moving-average column names of the original report; the monthly one keeps
-# its name although it averages three bars.
+# Moving-average column names of the published tables; the monthly one keeps
+# its established name although it averages three bars.
 SMA_NAMES = {"week": "sma_3_week", "month": "sma_2_month"}
 
 

@@ -48,7 +48,7 @@ def daily_summary(enriched: DataFrame, key: str = "instrument_key", range_to: st
 
     average_price = r2((o+h+l+c)/4); daily_return = r2((c-o)/o*100), NULL for
     a zero open; price_change = r2(c-o); price_range = r2(h-c) (high minus
-    close, as the original report defines it; ``range_to="low"`` gives the
+    close, as the published daily table defines it; ``range_to="low"`` gives the
     textbook high minus low); last_close = r2(previous close); delta_close =
     r2(close - last_close); sma_3 = r2(mean of the non-null closes of this
     and the two previous rows).  ``key`` names the series column; each

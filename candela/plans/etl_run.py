@@ -63,7 +63,11 @@ def run_candle_etl(
         futures = {k: pool.submit(_store, df, f"{out}/tables/{name}") for k, (df, name) in plans.items()}
         tables = {k: f.result() for k, f in futures.items()}
     chosen = universe.first_n_constituents(members, universe_size)
-    names = publish_views(tables, extra={"instrument": instruments, "nifty_5": chosen})
+    # The chosen members are also published under the view name that
+    # existing SQL queries read.
+    names = publish_views(
+        tables, extra={"instrument": instruments, "chosen_members": chosen, "nifty_5": chosen}
+    )
 
     exports = {
         "historical_summ": tables["daily"],

@@ -1,9 +1,9 @@
 """Planning historical-candle requests for the processing universe.
 
-The original client looped over a collected key list on the driver; here
-the request list is a distributed table: one row per distinct universe
-instrument with the service path ``<encoded key>/<interval>/<to>/<from>``
-(end date before start date, as the service expects).
+The request list is a distributed table, never a key list collected on
+the driver: one row per distinct universe instrument with the service path
+``<encoded key>/<interval>/<to>/<from>`` (end date before start date, as
+the service expects).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Hand-checked series and values recorded by the original report."""
+"""Hand-checked series, and values of the published daily, weekly and RSI tables."""
 
 from datetime import date
 
@@ -89,7 +89,7 @@ def test_iso_week_one_spans_the_year_end(spark):
 
 
 def test_recorded_spot_values(spark):
-    # Prices and metrics recorded by the original report's run.
+    # Prices and metrics as published in the existing daily and weekly tables.
     rows = [
         ("2024-10-03", (3150.0, 3196.35, 3084.1, 3116.0)),
         ("2024-10-04", (3119.9, 3149.5, 3070.0, 3110.65)),

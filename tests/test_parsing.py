@@ -1,4 +1,4 @@
-"""Parsing and encoding expressions against plain-Python reference rules."""
+"""Parsing and encoding expressions against plain-Python rules."""
 
 import math
 from datetime import datetime
@@ -42,14 +42,14 @@ def test_parse_number(spark):
 def test_key_split(spark):
     # Made-up instrument keys, including malformed ones.
     rows = [("NSE_EQ|INE123", "NSE_EQ", "INE123"), ("NSE_EQ|X|OLD0", "NSE_EQ", "X|OLD0"),
-            ("BROKEN", None, None), ("NSE_INDEX|Nifty 50", "NSE_INDEX", "Nifty 50"), ("|A", "", "A")]
+            ("BROKEN", None, None), ("NSE_INDEX|Broad 50", "NSE_INDEX", "Broad 50"), ("|A", "", "A")]
     df = spark.createDataFrame([(r[0],) for r in rows], "k string")
     got = df.select(instrument_segment("k"), isin_of_key("k")).collect()
     assert [tuple(r) for r in got] == [(r[1], r[2]) for r in rows]
 
 
 def test_url_encode_matches_percent_encoding(spark):
-    keys = ["NSE_EQ|INE423A01024", "NSE_INDEX|Nifty 50", "A~B*C/D+E", "NSE_EQ|Ünïcode & 'x'-y.z", "a%7Eb"]
+    keys = ["NSE_EQ|INE423A01024", "NSE_INDEX|Broad 50", "A~B*C/D+E", "NSE_EQ|Ünïcode & 'x'-y.z", "a%7Eb"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = [r[0] for r in df.select(url_encode_path("k")).collect()]
     assert got == [quote(k, safe="/~") for k in keys]

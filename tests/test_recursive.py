@@ -1,4 +1,4 @@
-"""Recursive indicators against straightforward per-row reference loops."""
+"""Recursive indicators against straightforward per-row plain-Python loops."""
 
 import math
 from datetime import datetime, timedelta

@@ -134,7 +134,7 @@ def test_etl_run_outputs(spark, sf_small):
     inst, _ = jobs.instruments_src.load_instrument_master(jobs.raw_instruments(spark, sf_small))
     result = etl_run.run_candle_etl(spark, jobs.raw_feed(spark, sf_small), jobs.members(spark, sf_small), inst, out)
     assert_same_rows(result.daily, jobs.daily_summary(spark, sf_small).toPandas(), sort_cols=["instrument_key", "timestamp"])
-    for view in ["historical_summ", "histoical_summ", "weekly_summ", "monthly_summ", "rsi_14", "instrument", "nifty_5"]:
+    for view in ["historical_summ", "histoical_summ", "weekly_summ", "monthly_summ", "rsi_14", "instrument", "chosen_members", "nifty_5"]:
         assert spark.table(f"global_temp.{view}").count() >= 0
     assert spark.table("global_temp.histoical_summ").count() == result.daily.count()
     out_dir = out.replace("file:", "")
