@@ -358,3 +358,45 @@ SELECT ISIN_code, company_name, timestamp, close, rsi, signal FROM s WHERE signa
 SECTOR_ROTATION_MONTHLY_SQL = _rotation_sql()
 # Days where a 20-row price extreme is not confirmed by the RSI.
 RSI_DIVERGENCE_DAYS_SQL = _divergence_sql()
+
+
+def _beta_sql(market_key: str) -> str:
+    from candela.operators.daily_sql import LOG_RETURNS_SQL
+
+    return f"""
+WITH m AS (SELECT day, close FROM ({MINUTE_TO_DAILY_BARS_SQL}) b WHERE instrument_key = '{market_key}'),
+mr AS (SELECT day, CASE WHEN close > 0 AND lag(close) OVER (ORDER BY day) > 0
+                        THEN ln(close / lag(close) OVER (ORDER BY day)) END AS market_return FROM m),
+x AS (SELECT instrument_key, CAST(timestamp AS DATE) AS day, log_return FROM ({LOG_RETURNS_SQL}) l
+      WHERE log_return IS NOT NULL),
+j AS (SELECT x.instrument_key, x.log_return, mr.market_return FROM x JOIN mr USING (day)
+      WHERE mr.market_return IS NOT NULL)
+SELECT instrument_key, count(*) AS common_days,
+       CASE WHEN var_samp(market_return) = 0 THEN NULL
+            ELSE covar_samp(log_return, market_return) / var_samp(market_return) END AS beta,
+       CASE WHEN var_samp(market_return) = 0 OR var_samp(log_return) = 0 THEN NULL
+            ELSE corr(log_return, market_return) END AS correlation
+FROM j GROUP BY instrument_key HAVING count(*) >= 30
+"""
+
+
+def _pairs_sql() -> str:
+    from candela.operators.daily_sql import LOG_RETURNS_SQL
+
+    return f"""
+WITH lr AS (SELECT l.instrument_key, CAST(l.timestamp AS DATE) AS day, l.log_return, e.industry
+            FROM ({LOG_RETURNS_SQL}) l JOIN ({ENRICHED_HISTORY_SQL}) e USING (instrument_key, timestamp)
+            WHERE l.log_return IS NOT NULL AND e.industry IS NOT NULL)
+SELECT a.industry, a.instrument_key AS instrument_a, b.instrument_key AS instrument_b, count(*) AS common_days,
+       CASE WHEN var_samp(a.log_return) = 0 OR var_samp(b.log_return) = 0 THEN NULL
+            ELSE corr(a.log_return, b.log_return) END AS correlation
+FROM lr a JOIN lr b ON a.industry = b.industry AND a.day = b.day AND a.instrument_key < b.instrument_key
+GROUP BY a.industry, a.instrument_key, b.instrument_key
+HAVING count(*) >= 60
+"""
+
+
+# Beta and correlation of member log returns to the market ETF's daily log return.
+BETA_TO_HOT_ETF_SQL = _beta_sql("NSE_EQ|INQZZ0000019")
+# Correlation of daily log returns for every same-industry pair with 60 common days.
+PAIR_RETURN_CORRELATION_SQL = _pairs_sql()

@@ -47,3 +47,10 @@ SELECT m.ISIN_code, m.company_name,
        coalesce(c.n, 0) AS candle_days, c.first_day, c.last_day
 FROM m LEFT JOIN c ON c.instrument_key = 'NSE_EQ|' || m.ISIN_code
 """
+
+# One request per distinct universe key; the path keeps '/' unencoded.
+PLAN_CANDLE_REQUESTS_SQL = f"""
+SELECT DISTINCT instrument_key, 'day' AS interval, '2024-11-02' AS to_date, '2024-10-02' AS from_date,
+       replace(url_encode(instrument_key), '%2F', '/') || '/day/2024-11-02/2024-10-02' AS request_path
+FROM ({SELECT_UNIVERSE_SQL}) u
+"""

@@ -5,9 +5,10 @@ import pytest
 from candela import jobs
 from tests.frames import assert_same_rows, duckdb_result
 from tests.test_oracle_core import KEYED
+from tests.test_oracle_more import MORE
 from tests.test_oracle_reports import CASES
 
-ALL = KEYED + CASES
+ALL = KEYED + CASES + MORE
 
 
 @pytest.mark.parametrize("name,sql,key", ALL, ids=[c[0] for c in ALL])

@@ -8,6 +8,7 @@ from tests.frames import assert_same_rows, duckdb_result
 
 CASES = [
     ("select_universe", universe_sql.SELECT_UNIVERSE_SQL, None),
+    ("plan_candle_requests", universe_sql.PLAN_CANDLE_REQUESTS_SQL, ["instrument_key"]),
     ("member_coverage_report", universe_sql.MEMBER_COVERAGE_REPORT_SQL, ["ISIN_code"]),
     ("load_instrument_master", reports_sql.LOAD_INSTRUMENT_MASTER_SQL, ["instrument_key"]),
     ("instrument_master_profile", reports_sql.INSTRUMENT_MASTER_PROFILE_SQL, None),
