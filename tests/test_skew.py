@@ -86,3 +86,29 @@ def test_batch_landed_thousands_of_times(spark):
     dup = quality.duplicate_deliveries(feed).collect()
     assert [(r.batch_id, r.distinct_rows, r.total_rows, r.copies) for r in dup] == [(7, 1, 5000, 5000)]
     assert feed_src.current_candles(feed).count() == 2
+
+
+def test_percentile_rank_of_one_huge_day_with_ties(spark):
+    from datetime import datetime
+
+    import pandas as pd
+
+    from candela.operators.cross_section import return_percentile_rank
+
+    # Made-up returns: one day holds every row, with many ties, plus a one-row day.
+    rows = [(f"K{i:05d}", datetime(2024, 3, 5), float((i * 37) % 101) / 10) for i in range(6000)]
+    rows.append(("ALONE", datetime(2024, 3, 6), 1.5))
+    df = spark.createDataFrame(rows, "instrument_key string, timestamp timestamp_ntz, return_pct double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = return_percentile_rank(df, partitions=7).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pdf = pd.DataFrame(rows, columns=["instrument_key", "ts", "return_pct"])
+    pdf["day"] = pdf["ts"].dt.date
+    n = pdf.groupby("day")["return_pct"].transform("size")
+    r = pdf.groupby("day")["return_pct"].rank(method="min")
+    pdf["want"] = ((r - 1) / (n - 1)).where(n > 1, 0.0)
+    m = got.merge(pdf[["instrument_key", "want"]], on="instrument_key")
+    assert len(m) == len(rows)
+    assert (abs(m["pct_rank"] - m["want"]) < 1e-12).all()
