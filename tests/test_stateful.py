@@ -12,6 +12,7 @@ from candela import jobs
 from candela.operators import bars, daily, universe
 from candela.plans import etl_run, incremental, storage
 from candela.sources import feed as feed_src
+from candela.sources.instruments import load_instrument_master
 from candela.streaming import feed_stream
 from tests.frames import assert_same_rows
 
@@ -131,7 +132,7 @@ def test_stream_latest_and_arrivals(spark, sf_small, split_feed):
 
 def test_etl_run_outputs(spark, sf_small):
     out = storage.new_work_dir(spark, "test-etl")
-    inst, _ = jobs.instruments_src.load_instrument_master(jobs.raw_instruments(spark, sf_small))
+    inst, _ = load_instrument_master(jobs.raw_instruments(spark, sf_small))
     result = etl_run.run_candle_etl(spark, jobs.raw_feed(spark, sf_small), jobs.members(spark, sf_small), inst, out)
     assert_same_rows(result.daily, jobs.daily_summary(spark, sf_small).toPandas(), sort_cols=["instrument_key", "timestamp"])
     for view in ["historical_summ", "histoical_summ", "weekly_summ", "monthly_summ", "rsi_14", "instrument", "chosen_members", "nifty_5"]:
