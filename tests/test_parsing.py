@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import functions as F
 
 from candela.functions.parsing import exchange_timestamp, isin_of_key, instrument_segment, parse_number, url_encode_path
 
