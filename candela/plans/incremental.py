@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import daily, universe
-from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, merge_latest, read_stored, replace_groups, table_exists
+from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, prepare_merge, read_stored, replace_groups
 from candela.functions.parsing import isin_of_key
 from candela.sources import feed as feed_src
 
@@ -74,12 +74,15 @@ def _series_table(enriched: DataFrame, with_rsi: bool) -> DataFrame:
 def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame, members: DataFrame) -> DataFrame:
     """Merge one slice of raw feed rows and refresh the affected instruments.
 
-    Returns the instrument keys that were recomputed.
+    The history merge is worked out first, the affected instruments' rows
+    of the stored table are rewritten from the merged history, and only
+    then is the history written; a stop between the writes is repaired by
+    replaying the slice.  Returns the instrument keys that were recomputed.
     """
     candles = feed_src.day_candles(feed_slice).where(
         F.col("instrument_key").startswith(universe.NSE_EQUITY + "|")
     )
-    changed = merge_latest(
+    pending = prepare_merge(
         spark,
         store.history_path,
         candles,
@@ -89,14 +92,26 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
         buckets=store.buckets,
         period_col="timestamp",
     )
-    affected = changed.select("instrument_key").distinct().withColumn(
-        BUCKET, bucket_of(["instrument_key"], store.buckets)
-    ).checkpoint()
-    if not table_exists(spark, store.history_path):
-        return affected.drop(BUCKET)
-    history = spark.read.parquet(store.history_path).join(
-        F.broadcast(affected.select(BUCKET).distinct()), BUCKET, "left_semi"
-    ).join(affected, ["instrument_key", BUCKET], "left_semi").drop(BUCKET, PERIOD)
+    affected = (
+        pending.changed.select("instrument_key")
+        .distinct()
+        .withColumn(BUCKET, bucket_of(["instrument_key"], store.buckets))
+        .checkpoint()
+    )
+    # The affected series: merged rows of the touched partitions, plus their
+    # stored rows in every other partition.
+    fresh = pending.merged.join(affected, ["instrument_key", BUCKET], "left_semi")
+    if pending.existed:
+        older = (
+            spark.read.parquet(store.history_path)
+            .join(F.broadcast(affected.select(BUCKET).distinct()), BUCKET, "left_semi")
+            .join(affected, ["instrument_key", BUCKET], "left_semi")
+            .join(F.broadcast(pending.merged.select(*pending.parts).distinct()), pending.parts, "left_anti")
+        )
+        history = older.select(*fresh.columns).unionByName(fresh)
+    else:
+        history = fresh
+    history = history.drop(BUCKET, PERIOD)
     rows = store.rows(universe.enriched_history(history, members))
     keys = affected.drop(BUCKET)
     if store.group_col == "ISIN_code":
@@ -104,6 +119,7 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
     else:
         groups = keys.select(store.group_col)
     replace_groups(spark, store.summary_path, rows, groups, [store.group_col], store.buckets)
+    pending.commit()
     return keys
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,7 +122,29 @@ def _touched(stored: DataFrame, parts_df: DataFrame, parts: list[str]) -> DataFr
     return stored.join(F.broadcast(parts_df.select(*parts).distinct()), parts, "left_semi")
 
 
-def merge_latest(
+@dataclass
+class PendingMerge:
+    """A merge worked out but not yet written.
+
+    ``merged`` holds the complete new contents of every touched partition
+    (checkpointed, with the partition columns); ``changed`` the batch rows
+    that beat or add to the stored table.  Writing tables derived from a
+    merge *before* committing it makes a stop between the two writes
+    harmless: replaying the batch finds the same changes and rebuilds the
+    same derived rows.
+    """
+
+    path: str
+    merged: DataFrame
+    parts: list[str]
+    changed: DataFrame
+    existed: bool
+
+    def commit(self) -> None:
+        write_partitions(self.merged, self.path, self.parts)
+
+
+def prepare_merge(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
@@ -130,17 +153,12 @@ def merge_latest(
     bucket_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
     period_col: str | None = None,
-) -> DataFrame:
-    """Upsert ``updates`` into the table at ``path``; the greatest ``order`` wins.
-
-    Returns the winning rows of the batch that changed the table (new keys
-    or rows that beat the stored version).
-    """
+) -> PendingMerge:
+    """Work out the upsert of ``updates`` into ``path``; the greatest ``order`` wins."""
     batch, parts = _partitioning(latest_per_key(updates, key, order), bucket_cols or key, buckets, period_col)
     if not table_exists(spark, path):
         merged = batch.checkpoint()
-        write_partitions(merged, path, parts)
-        return merged.drop(*parts)
+        return PendingMerge(path, merged, parts, merged.drop(*parts), existed=False)
     current = _touched(spark.read.parquet(path), batch, parts)
     cols = batch.columns
     # On a tie the stored row stays, so re-applying a batch changes nothing.
@@ -149,8 +167,27 @@ def merge_latest(
     )
     merged = latest_per_key(both, key, order + ["_stored"]).checkpoint()
     changed = merged.where(~F.col("_stored")).drop("_stored", *parts)
-    write_partitions(merged.drop("_stored"), path, parts)
-    return changed
+    return PendingMerge(path, merged.drop("_stored"), parts, changed, existed=True)
+
+
+def merge_latest(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    key: list[str],
+    order: list[str],
+    bucket_cols: list[str] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+    period_col: str | None = None,
+) -> DataFrame:
+    """Upsert ``updates`` into the table at ``path``; the greatest ``order`` wins.
+
+    Returns the winning rows of the batch that changed the table (new keys
+    or rows that beat the stored version).
+    """
+    pending = prepare_merge(spark, path, updates, key, order, bucket_cols, buckets, period_col)
+    pending.commit()
+    return pending.changed
 
 
 def replace_groups(

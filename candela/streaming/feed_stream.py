@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import bars, intraday
 from candela.plans.incremental import CANDLE_KEY, DELIVERY_ORDER, SummaryStore, apply_slice
-from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, merge_latest, read_stored, replace_groups, table_exists
+from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, merge_latest, prepare_merge, read_stored, replace_groups
 from candela.sources import feed as feed_src
 
 
@@ -121,27 +121,19 @@ def minute_to_daily_bars_stream(spark: SparkSession, stream: DataFrame, t: Strea
             "day", F.to_date("timestamp")
         )
         # Bucketing by (instrument, day) spreads a heavily polled instrument
-        # over many partitions of its month.
-        changed = merge_latest(
+        # over many partitions of its month; a day's minutes share one partition.
+        pending = prepare_merge(
             spark, t.aux, minutes, key=CANDLE_KEY, order=DELIVERY_ORDER,
             bucket_cols=["instrument_key", "day"], buckets=t.buckets, period_col="day",
         )
-        touched = (
-            changed.select("instrument_key", "day").distinct()
-            .withColumn(BUCKET, bucket_of(["instrument_key", "day"], t.buckets))
-            .withColumn(PERIOD, F.trunc("day", "month"))
-            .checkpoint()
-        )
-        if not table_exists(spark, t.aux):
-            return
-        history = spark.read.parquet(t.aux).join(
-            F.broadcast(touched.select(PERIOD, BUCKET).distinct()), [PERIOD, BUCKET], "left_semi"
-        ).join(touched, ["instrument_key", "day"], "left_semi").drop(BUCKET, PERIOD, "day")
+        touched = pending.changed.select("instrument_key", "day").distinct().checkpoint()
+        history = pending.merged.join(touched, ["instrument_key", "day"], "left_semi").drop(BUCKET, PERIOD, "day")
         bars = intraday.minute_to_daily_bars(history)
+        # Bars first, minute history second: a stop in between is repaired by replay.
         replace_groups(
-            spark, t.table, bars, touched.select("instrument_key", "day"), ["instrument_key", "day"],
-            t.buckets, period_col="day",
+            spark, t.table, bars, touched, ["instrument_key", "day"], t.buckets, period_col="day",
         )
+        pending.commit()
 
     run_available(stream, handle, t.checkpoint)
     empty = intraday.minute_to_daily_bars(feed_src.minute_candles(feed_src.empty_feed(spark)))

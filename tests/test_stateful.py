@@ -210,3 +210,36 @@ def test_incremental_summary_on_odd_rows(spark, odd_dir):
     for start, end in reversed(incremental.year_slices(feed)):
         incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
     assert_same_rows(store.summary(spark), jobs.daily_indicators(spark, odd_dir).toPandas(), sort_cols=["ISIN_code", "timestamp"])
+
+
+def test_stop_between_derived_write_and_history_commit_is_repaired_by_replay(spark, sf_small, monkeypatch):
+    feed = jobs.raw_feed(spark, sf_small)
+    members = jobs.members(spark, sf_small)
+    store = incremental.SummaryStore(
+        history_path=storage.new_work_dir(spark, "test-stop-hist"),
+        summary_path=storage.new_work_dir(spark, "test-stop-summ"),
+        buckets=4,
+    )
+    slices = incremental.year_slices(feed)
+    for start, end in slices[:-1]:
+        incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
+    last = incremental.slice_by_arrival(feed, *slices[-1])
+
+    calls = {"n": 0}
+    original = storage.PendingMerge.commit
+
+    def stop_once(self):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("stopped before the history was written")
+        return original(self)
+
+    monkeypatch.setattr(storage.PendingMerge, "commit", stop_once)
+    try:
+        incremental.apply_slice(spark, store, last, members)
+    except RuntimeError:
+        pass
+    # Replaying the slice after the stop gives the batch result.
+    incremental.apply_slice(spark, store, last, members)
+    want = jobs.daily_summary(spark, sf_small).toPandas()
+    assert_same_rows(store.summary(spark), want, sort_cols=["instrument_key", "timestamp"])
