@@ -11,7 +11,8 @@ Every operator is a ``DataFrame -> DataFrame`` function built from Spark SQL
 expressions, so Catalyst can prune columns, push filters into the Parquet
 scan and share shuffles between operators.  Nothing is collected to the
 driver.  ``candela.jobs`` wires the operators to tables stored as
-``<data_dir>/<table>.parquet``.
+``<data_dir>/<table>.parquet``; ``python -m candela`` runs a job from the
+command line.
 """
 
 __version__ = "0.1.0"
