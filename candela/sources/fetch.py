@@ -13,6 +13,7 @@ concurrent connections.
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -30,15 +31,32 @@ FETCH_SCHEMA = (
 
 
 class HttpTransport:
-    """GET ``<base_url>/<request_path>`` with an ``Accept: application/json`` header."""
+    """GET ``<base_url>/<request_path>`` with an ``Accept: application/json`` header.
 
-    def __init__(self, base_url: str, timeout: float = 10.0, headers: dict[str, str] | None = None):
+    Throttling (429), server errors (5xx) and network failures are retried
+    up to ``attempts`` times with exponential backoff; the last answer (or
+    error) is returned, never raised, so one bad request cannot fail a task.
+    """
+
+    RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+
+    def __init__(
+        self,
+        base_url: str,
+        timeout: float = 10.0,
+        headers: dict[str, str] | None = None,
+        attempts: int = 3,
+        backoff_seconds: float = 0.5,
+        sleep: Callable[[float], None] = time.sleep,
+    ):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
         self.headers = {"Accept": "application/json", **(headers or {})}
+        self.attempts = max(1, attempts)
+        self.backoff_seconds = backoff_seconds
+        self.sleep = sleep
 
-    def __call__(self, request: dict) -> tuple:
-        url = f"{self.base_url}/{request['request_path']}"
+    def _once(self, url: str) -> tuple:
         try:
             req = urllib.request.Request(url, headers=self.headers, method="GET")
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -48,6 +66,17 @@ class HttpTransport:
         except Exception as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
 
+    def __call__(self, request: dict) -> tuple:
+        url = f"{self.base_url}/{request['request_path']}"
+        result = self._once(url)
+        for attempt in range(1, self.attempts):
+            status = result[0]
+            if status is not None and status not in self.RETRY_STATUSES:
+                break
+            self.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            result = self._once(url)
+        return result
+
 
 def fetch_candles(
     requests: DataFrame,

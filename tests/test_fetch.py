@@ -77,7 +77,7 @@ def test_http_transport_builds_the_url_and_captures_errors(monkeypatch):
         raise OSError("network unreachable")
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
-    t = HttpTransport("https://service.example/v2/historical-candle/", timeout=3.0)
+    t = HttpTransport("https://service.example/v2/historical-candle/", timeout=3.0, attempts=1)
     assert t({"request_path": "NSE_EQ%7CA/day/2024-11-02/2024-10-02"})[0] == 200
     assert t({"request_path": "NSE_EQ%7CB/day/2024-11-02/2024-10-02"})[:2] == (429, "slow down")
     status, body, error = t({"request_path": "NSE_EQ%7CC/day/2024-11-02/2024-10-02"})
@@ -108,3 +108,35 @@ def test_candle_history_of_the_first_members(spark):
     assert [c for c in got.candles.columns[:2]] == ["ISIN_code", "instrument_key"]
     assert {r.instrument_key for r in rows} == {"NSE_EQ|INQ1"} and len(rows) == 2
     assert [r.reason for r in got.quarantine.collect()] == ["http_error"]
+
+
+def test_http_transport_retries_throttling_with_backoff(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from candela.sources.fetch import HttpTransport
+
+    answers = ["throttle", "throttle", "ok"]
+    waits = []
+
+    # Made-up service: throttles twice, then answers.
+    def fake_urlopen(req, timeout):
+        kind = answers.pop(0)
+        if kind == "throttle":
+            raise urllib.error.HTTPError(req.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+        return _FakeResponse(b'{"status":"success","data":{"candles":[]}}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    t = HttpTransport("https://service.example", attempts=3, backoff_seconds=0.25, sleep=waits.append)
+    assert t({"request_path": "x"})[0] == 200
+    assert waits == [0.25, 0.5]
+    # A client error is final: no retry.
+    answers[:] = []
+
+    def not_found(req, timeout):
+        raise urllib.error.HTTPError(req.full_url, 404, "Not Found", {}, io.BytesIO(b"missing"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", not_found)
+    waits.clear()
+    assert t({"request_path": "y"})[:2] == (404, "missing") and waits == []
