@@ -274,12 +274,13 @@ def candles_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row that fails validation, with the first rule it breaks,
-    written as the quarantine table; the clean rows are written as the table
-    passed downstream."""
-    clean, quarantine = quality.split_valid(raw_feed(spark, data_dir))
-    _stored(spark, clean, "clean-feed")
-    return _stored(spark, quarantine, "feed-quarantine")
+    """Every landed row that fails validation, with the first rule it breaks.
+
+    The feed is validated once and stored partitioned by outcome: the
+    quarantine part is returned, the clean part is what flows downstream.
+    """
+    _, quarantine = quality.write_validated(raw_feed(spark, data_dir), storage.new_work_dir(spark, "validated-feed"))
+    return quarantine
 
 
 def candle_quality_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:

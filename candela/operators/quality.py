@@ -70,10 +70,32 @@ def clean_candles(feed: DataFrame) -> DataFrame:
 
 
 def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean raw rows, quarantined rows with their reason) from one validation pass."""
+    """(clean raw rows, quarantined rows with their reason) as two views of one
+    validation; each is computed when used, see ``write_validated`` for a
+    single pass that stores both."""
     return clean_candles(feed), quarantine_bad_candles(feed)
 
 
+def write_validated(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Validate the feed in one pass and store it partitioned by outcome.
+
+    Returns (clean raw rows, quarantined rows with their reason) read back
+    from the stored table, so the feed is scanned and typed once.
+    """
+    validated = validate_feed(feed).select(
+        *RAW_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("_outcome"),
+    )
+    validated.write.mode("overwrite").partitionBy("_outcome").parquet(path)
+    stored = feed.sparkSession.read.schema(validated.schema).parquet(path)
+    clean = stored.where(F.col("_outcome") == "clean").select(*RAW_COLUMNS)
+    quarantine = stored.where(F.col("_outcome") == "quarantine").select(
+        "batch_id", "instrument_key", "interval", "ts", "reason"
+    )
+    return clean, quarantine
+
+
 def candle_quality_by_instrument(feed: DataFrame) -> DataFrame:
     """Per instrument and interval: rows, batches, candles, invalid rows,
     exact repeats, revised candles and the valid time span."""

@@ -243,3 +243,13 @@ def test_stop_between_derived_write_and_history_commit_is_repaired_by_replay(spa
     incremental.apply_slice(spark, store, last, members)
     want = jobs.daily_summary(spark, sf_small).toPandas()
     assert_same_rows(store.summary(spark), want, sort_cols=["instrument_key", "timestamp"])
+
+
+def test_validated_feed_is_split_once_into_clean_and_quarantine(spark, sf_small):
+    from candela.operators import quality
+
+    feed = jobs.raw_feed(spark, sf_small)
+    clean, quarantine = quality.write_validated(feed, storage.new_work_dir(spark, "test-validated"))
+    assert clean.count() + quarantine.count() == feed.count()
+    assert _rows(quarantine) == _rows(quality.quarantine_bad_candles(feed))
+    assert _rows(clean) == _rows(quality.clean_candles(feed))
