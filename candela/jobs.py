@@ -589,3 +589,15 @@ def sector_rotation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def rsi_divergence_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days where a 20-row price extreme is not confirmed by the RSI."""
     return daily.rsi_divergence_days(daily_indicators(spark, data_dir))
+
+
+def relative_strength_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five members per industry and day whose 60-row return most beats the equal-weight index."""
+    returns = _member_returns_with_industry(spark, data_dir)
+    index = cross_section.equal_weight_index(close_to_close_returns(spark, data_dir))
+    return cross_section.relative_strength_leaders(returns, index)
+
+
+def intraday_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening gaps of the minute-polled sessions and whether and when they were filled."""
+    return intraday.gap_fill(minute_candles(spark, data_dir))

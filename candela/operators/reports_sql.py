@@ -400,3 +400,43 @@ HAVING count(*) >= 60
 BETA_TO_HOT_ETF_SQL = _beta_sql("NSE_EQ|INQZZ0000019")
 # Correlation of daily log returns for every same-industry pair with 60 common days.
 PAIR_RETURN_CORRELATION_SQL = _pairs_sql()
+
+
+def _relative_strength_sql() -> str:
+    return f"""
+WITH e AS ({ENRICHED_HISTORY_SQL}),
+own AS (SELECT instrument_key, industry, CAST(timestamp AS DATE) AS day,
+               (close / nullif(lag(close, 60) OVER (PARTITION BY instrument_key ORDER BY timestamp), 0) - 1) * 100
+                 AS return_60_pct
+        FROM e),
+idx AS (SELECT day, (level / nullif(lag(level, 60) OVER (ORDER BY day), 0) - 1) * 100 AS index_return_60_pct
+        FROM ({EQUAL_WEIGHT_INDEX_SQL}) i),
+rs AS (SELECT own.*, idx.index_return_60_pct, own.return_60_pct - idx.index_return_60_pct AS relative_strength
+       FROM own JOIN idx USING (day)
+       WHERE own.return_60_pct - idx.index_return_60_pct IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY industry, day ORDER BY relative_strength DESC, instrument_key ASC) AS rank
+      FROM rs)
+SELECT industry, day, CAST(rank AS INTEGER) AS rank, instrument_key, return_60_pct, index_return_60_pct, relative_strength
+FROM k WHERE rank <= 5
+"""
+
+
+# Top five members per industry and day by 60-row return over the equal-weight index.
+RELATIVE_STRENGTH_LEADERS_SQL = _relative_strength_sql()
+
+# Opening gaps of minute sessions and the first minute that traded back to the previous close.
+INTRADAY_GAP_FILL_SQL = f"""
+WITH d AS ({MINUTE_TO_DAILY_BARS_SQL}),
+g AS (SELECT instrument_key, day, lag(close) OVER (PARTITION BY instrument_key ORDER BY day) AS prev_close,
+             open AS day_open FROM d),
+g2 AS (SELECT *, (day_open / nullif(prev_close, 0) - 1) * 100 AS gap_pct FROM g),
+g3 AS (SELECT * FROM g2 WHERE gap_pct IS NOT NULL AND gap_pct <> 0),
+m AS (SELECT instrument_key, CAST(timestamp AS DATE) AS day, timestamp, high, low FROM ({MINUTE_CANDLES_SQL}) x),
+j AS (SELECT g3.*, m.timestamp,
+             CASE WHEN g3.gap_pct > 0 THEN m.low <= g3.prev_close ELSE m.high >= g3.prev_close END AS reached
+      FROM g3 JOIN m USING (instrument_key, day))
+SELECT instrument_key, day, prev_close, day_open, gap_pct,
+       min(CASE WHEN reached THEN timestamp END) IS NOT NULL AS filled,
+       min(CASE WHEN reached THEN timestamp END) AS fill_minute
+FROM j GROUP BY instrument_key, day, prev_close, day_open, gap_pct
+"""

@@ -15,6 +15,8 @@ MORE = [
     ("beta_to_hot_etf", reports_sql.BETA_TO_HOT_ETF_SQL, ["instrument_key"]),
     ("pair_return_correlation", reports_sql.PAIR_RETURN_CORRELATION_SQL, ["industry", "instrument_a", "instrument_b"]),
     ("sql_over_views", views_sql.INDUSTRY_WEEK_REPORT_SQL, ["industry", "period_start"]),
+    ("relative_strength_leaders", reports_sql.RELATIVE_STRENGTH_LEADERS_SQL, ["industry", "day", "rank"]),
+    ("intraday_gap_fill", reports_sql.INTRADAY_GAP_FILL_SQL, ["instrument_key", "day"]),
 ]
 
 
