@@ -601,3 +601,8 @@ def relative_strength_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening gaps of the minute-polled sessions and whether and when they were filled."""
     return intraday.gap_fill(minute_candles(spark, data_dir))
+
+
+def industry_breadth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each industry's members closing the week above their 20-row SMA."""
+    return cross_section.industry_breadth_weekly(member_candles(spark, data_dir))

@@ -440,3 +440,19 @@ SELECT instrument_key, day, prev_close, day_open, gap_pct,
        min(CASE WHEN reached THEN timestamp END) AS fill_minute
 FROM j GROUP BY instrument_key, day, prev_close, day_open, gap_pct
 """
+
+# Share of each industry's members closing the ISO week above their 20-row SMA.
+INDUSTRY_BREADTH_WEEKLY_SQL = f"""
+WITH s AS (SELECT instrument_key, industry, timestamp, close,
+                  CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w END AS sma,
+                  CAST(date_trunc('week', CAST(timestamp AS DATE)) AS DATE) AS period_start
+           FROM ({ENRICHED_HISTORY_SQL}) e
+           WINDOW w AS (PARTITION BY instrument_key ORDER BY timestamp ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+k AS (SELECT instrument_key, industry, period_start,
+             arg_max_null(close, timestamp) AS c, arg_max_null(sma, timestamp) AS m
+      FROM s GROUP BY instrument_key, industry, period_start)
+SELECT industry, period_start, count(*) AS members, count(*) FILTER (WHERE c > m) AS above,
+       count(*) FILTER (WHERE c > m) / count(*) AS share_above
+FROM k WHERE c IS NOT NULL AND m IS NOT NULL
+GROUP BY industry, period_start
+"""

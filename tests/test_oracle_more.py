@@ -17,6 +17,7 @@ MORE = [
     ("sql_over_views", views_sql.INDUSTRY_WEEK_REPORT_SQL, ["industry", "period_start"]),
     ("relative_strength_leaders", reports_sql.RELATIVE_STRENGTH_LEADERS_SQL, ["industry", "day", "rank"]),
     ("intraday_gap_fill", reports_sql.INTRADAY_GAP_FILL_SQL, ["instrument_key", "day"]),
+    ("industry_breadth_weekly", reports_sql.INDUSTRY_BREADTH_WEEKLY_SQL, ["industry", "period_start"]),
 ]
 
 
