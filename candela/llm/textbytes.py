@@ -76,3 +76,46 @@ class StringHashes:
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.shift[start])
+
+
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+WORD_VALUES = BYTE_VALUES[LOWER]
+WORD_VALUES[[b for b in range(128) if not chr(b).isalnum()]] = 0
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of the texts in ``data``, and each text's offset among them.
+
+    Words are runs of ASCII letters and digits, case ignored, and of all other
+    characters outside ASCII.
+    """
+    values = WORD_VALUES[data]
+    inside = values != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    values *= _powers_of(BASE, len(data))
+    words = np.add.reduceat(values, starts) * _powers_of(INVERSE, len(data))[starts]
+    return mixed(words), np.searchsorted(starts, offsets)
+
+
+def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``size`` consecutive words, and each text's offset among them.
+
+    A text with fewer words, but any, has one shingle of all its words.
+    """
+    counts = np.diff(offsets)
+    shingles = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    places = np.concatenate([[0], np.cumsum(shingles)])
+    start = np.arange(places[-1]) + np.repeat(offsets[:-1] - places[:-1], shingles)
+    end = np.repeat(offsets[1:], shingles)
+    h = np.zeros(len(start), np.uint64)
+    for i in range(size):
+        at = start + i
+        h = h * BASE + np.where(at < end, words[np.minimum(at, len(words) - 1)] if len(words) else 0, np.uint64(0))
+    return mixed(h), places
