@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import components
 from candela.llm.staging import keep_documents, staged, text_version
-from candela.llm.textbytes import chunks, mixed, shingle_hashes, word_hashes
+from candela.llm.textbytes import chunks, mixed, shingle_hashes, token_hashes
 from candela.sources.tables import read_table
 
 SHINGLE = 5
@@ -77,7 +77,7 @@ def _sets(runs: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in chunks(batch.column(2)):
-                hashes, places = shingle_hashes(*word_hashes(data, offsets), SHINGLE)
+                hashes, places = shingle_hashes(*token_hashes(data, offsets), SHINGLE)
                 filled, bare = np.flatnonzero(np.diff(places)), np.flatnonzero(np.diff(places) == 0)
                 if len(bare):
                     named = [batch.column(i).take(pa.array(row + bare)) for i in (0, 1)]
@@ -265,7 +265,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         .mapInArrow(_promising(similarity), NEEDED)
     )
     needed = staged(needed, "promising-sets")
-    own = worded.select("set_key", "shingles").join(needed.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"])
+    # Both sides grow with the corpus, so the plan is a sorted join at every size.
+    compared = needed.select("set_key").distinct().hint("merge")
+    own = worded.select("set_key", "shingles").join(compared, "set_key", "left_semi").dropDuplicates(["set_key"])
     links = staged(
         cells.join(needed, ["cell", "set_key"])
         .join(own, "set_key")

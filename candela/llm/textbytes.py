@@ -80,28 +80,31 @@ class StringHashes:
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-WORD_VALUES = BYTE_VALUES[LOWER]
-WORD_VALUES[[b for b in range(128) if not chr(b).isalnum()]] = 0
+SPACE, WORD, SIGN = 0, 1, 2
+BYTE_CLASS = np.array([WORD if b > 127 or chr(b).isalnum() else SPACE if chr(b).isspace() else SIGN for b in range(256)], np.uint8)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(data: np.ndarray, offsets: np.ndarray, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of the texts in ``data``, and each text's offset among them.
 
-    Words are runs of ASCII letters and digits, case ignored, and of all other
-    characters outside ASCII.
+    Words are runs of ASCII letters and digits, case ignored, and of all
+    characters outside ASCII.  With ``signs``, runs of other visible characters
+    are tokens too.
     """
-    values = WORD_VALUES[data]
-    inside = values != 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    kind = BYTE_CLASS[data]
+    if not signs:
+        kind = np.where(kind == WORD, kind, np.uint8(SPACE))
+    begins = kind != SPACE
+    begins[1:] &= kind[1:] != kind[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
-    begins[heads] = inside[heads]
+    begins[heads] = kind[heads] != SPACE
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    values = BYTE_VALUES[LOWER[data]] * (kind != SPACE)
     values *= _powers_of(BASE, len(data))
-    words = np.add.reduceat(values, starts) * _powers_of(INVERSE, len(data))[starts]
-    return mixed(words), np.searchsorted(starts, offsets)
+    tokens = np.add.reduceat(values, starts) * _powers_of(INVERSE, len(data))[starts]
+    return mixed(tokens), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
