@@ -13,6 +13,7 @@ is split over as many groups as its count asks for.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ from candela.llm.textbytes import chunks, token_hashes
 from candela.llm.tokens import WordTokenizer
 from candela.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
 END_OF_TEXT = 1
 BUCKET_BITS = 18
@@ -238,3 +240,13 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
         .select("doc_id", "version", "subject", "text")
         .mapInArrow(_pack(bm25, tokenizer_path, window), PIECES)
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The whole ``documents`` table in sequences of 2048 tokens.
+
+    The tokenizer is read from ``tokenizer_dir``, by default the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack(read_table(spark, data_dir, "documents"), os.path.join(folder, TOKENIZER)).drop("version")
