@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.staging import text_version
 from candela.llm.textbytes import chunks, token_hashes
-from candela.llm.tokens import WordTokenizer
+from candela.llm.tokens import word_tokenizer
 from candela.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -197,7 +197,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _pack(bm25: Bm25, tokenizer_path: str, window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
         for shard in _shards(batches):
             texts = shard["text"].chunk(0)

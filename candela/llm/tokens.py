@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import string
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 800_000
+# An apostrophe can open a contraction, which is one token with its letters.
+SIGNS = string.punctuation.replace("'", "")
 
 
 class WordTokenizer:
@@ -31,9 +36,9 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode ``words``; letters and the full stop or comma behind them are separate."""
+        """Encode ``words``; letters and the signs behind them are separate."""
         known = self.known
-        stems = {word: word.rstrip(".,") for word in words}
+        stems = {word: word.rstrip(SIGNS) for word in words}
         letters = [stem for stem in set(stems.values()) if stem.isalpha() and stem not in known]
         if letters:
             encoding = self.tokenizer.encode(" ".join(letters), add_special_tokens=False)
@@ -49,3 +54,9 @@ class WordTokenizer:
                 known[word] = known[stem] + (known[tail] if tail else b"")
             elif word not in known:
                 known[word] = whole(word)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps the words learned in earlier tasks."""
+    return WordTokenizer(path)
