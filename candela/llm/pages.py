@@ -43,6 +43,9 @@ FURNITURE = frozenset(
 CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
+# Elements that can be template; single paragraphs and words also recur in articles.
+CONTAINERS = frozenset("div dl fieldset ol section table ul".split())
+
 SUBTREES = "host string, subtree long"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
@@ -87,7 +90,7 @@ def parse(page: str) -> Element:
 
 
 def hash_subtrees(element: Element) -> list[int]:
-    """Hash every subtree below ``element`` that holds text; the hashes are kept in the tree."""
+    """Hash every subtree that holds text, in the tree itself; returns the hashes of containers."""
     hashes: list[int] = []
     order, open_elements = [], [element]
     while open_elements:
@@ -97,7 +100,8 @@ def hash_subtrees(element: Element) -> list[int]:
         inside = [part if isinstance(part, str) else str(part.subtree) for part in each.parts]
         if any(part.strip("0 \t\r\n") for part in inside):
             each.subtree = xxhash.xxh3_64_intdigest("\0".join([each.tag, *inside])) - (1 << 63) or 1
-            hashes.append(each.subtree)
+            if each.tag in CONTAINERS:
+                hashes.append(each.subtree)
     return hashes
 
 
