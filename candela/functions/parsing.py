@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 # The only accepted candle time: exchange-local wall clock with the IST offset,
 # e.g. 2024-03-05T09:15:00+05:30.
-EXCHANGE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+05:30$"
+EXCHANGE_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\+05:30\z"
 
 # A plain decimal number, optionally signed and in exponent form (3150, 3196.35,
 # 1.2E+05).  NaN, infinities, hex and Java suffixes such as "1.5d" are rejected.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -39,7 +42,7 @@ def exchange_timestamp(ts: str | Column) -> Column:
 
 def parse_number(text: str | Column) -> Column:
     """Numeric text -> DOUBLE; empty, 'NaN', '-', NULL or other text -> NULL."""
-    t = F.trim(_col(text))
+    t = F.trim(_col(text), F.lit(WHITE_SPACE))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

@@ -33,6 +33,7 @@ def exact_mean_r2(x: str | Column) -> Column:
     """Aggregate: mean of the non-null values as an exact decimal, half-up to 2 places.
 
     Averaging decimals makes the result independent of row order, which a
-    double sum is not; the rounded value is returned as DOUBLE.
+    double sum is not; the rounded value is returned as DOUBLE.  Values too
+    large for a price take no part.
     """
-    return F.round(F.avg(_col(x).cast(PRICE_DECIMAL)), 2).cast("double")
+    return F.round(F.avg(_col(x).try_cast(PRICE_DECIMAL)), 2).cast("double")

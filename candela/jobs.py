@@ -454,6 +454,8 @@ def average_true_range_14(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESTATEMENT_CUTOFF = "2024-07-01T00:00:00Z"
 FEED_FILE = "candle_feed.parquet"
+# Landed files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = 1000
 # Months of candle history the stored tables are partitioned over.
 HISTORY_MONTHS = 48
 
@@ -530,7 +532,10 @@ def _stream_tables(spark: SparkSession, name: str, data_dir: str) -> feed_stream
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_stream.feed_stream(spark, data_dir, file_glob=FEED_FILE)
+    # A stream source must be a folder or a pattern; this pattern matches the
+    # table alone, whether it is one file or a folder of part files.
+    table = f"{data_dir.rstrip('/')}/{FEED_FILE[:-1]}[{FEED_FILE[-1]}]"
+    return feed_stream.feed_stream(spark, table, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_candle_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 PERIOD = "_period"
 DEFAULT_BUCKETS = 64
+BUCKET_COUNT = "_bucket_count-"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -78,6 +79,25 @@ def buckets_for(spark: SparkSession, source_path: str, periods: int = 1, target_
     return max(1, math.ceil(stored_bytes(spark, source_path) / (target_bytes * max(1, periods))))
 
 
+def table_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The bucket count of the table at ``path``: ``wanted`` when it is created, then unchanged.
+
+    A key must always hash to the bucket its stored row lies in, so the count is
+    kept with the table, in the name of an empty file that readers skip.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith(BUCKET_COUNT):
+                return int(name.removeprefix(BUCKET_COUNT))
+    fs.mkdirs(jpath)
+    fs.createNewFile(jvm.org.apache.hadoop.fs.Path(jpath, f"{BUCKET_COUNT}{wanted}"))
+    return wanted
+
+
 def bucket_of(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
@@ -99,9 +119,14 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 
 
 def write_partitions(df: DataFrame, path: str, parts: list[str]) -> None:
-    """Overwrite exactly the partitions present in ``df``."""
+    """Overwrite exactly the partitions present in ``df``.
+
+    Rows are gathered by partition first, so each one gets a file or, if it is
+    large, a few, however many tasks made the rows.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *parts)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(path)
@@ -155,6 +180,7 @@ def prepare_merge(
     period_col: str | None = None,
 ) -> PendingMerge:
     """Work out the upsert of ``updates`` into ``path``; the greatest ``order`` wins."""
+    buckets = table_buckets(spark, path, buckets)
     batch, parts = _partitioning(latest_per_key(updates, key, order), bucket_cols or key, buckets, period_col)
     if not table_exists(spark, path):
         merged = batch.checkpoint()
@@ -207,6 +233,7 @@ def replace_groups(
     """
     if period_col is not None and period_col not in group_cols:
         raise ValueError("period_col must be one of the group columns")
+    buckets = table_buckets(spark, path, buckets)
     fresh, parts = _partitioning(rows, group_cols, buckets, period_col)
     g, _ = _partitioning(groups.select(*group_cols).distinct(), group_cols, buckets, period_col)
     if not table_exists(spark, path):

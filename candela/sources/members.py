@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.functions.parsing import WHITE_SPACE
+
 # CSV header -> column name.
 MEMBER_RENAMES = {
     "Company Name": "company_name",
@@ -54,5 +56,5 @@ def load_index_members(raw: DataFrame) -> DataFrame:
         "industry",
         "symbol",
         "series",
-        F.trim("ISIN_code").alias("ISIN_code"),
+        F.trim("ISIN_code", F.lit(WHITE_SPACE)).alias("ISIN_code"),
     ).distinct()

@@ -22,7 +22,7 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField(
             "data",
-            T.StructType([T.StructField("candles", T.ArrayType(T.ArrayType(T.StringType())))]),
+            T.StructType([T.StructField("candles", T.ArrayType(T.StringType()))]),
         ),
     ]
 )
@@ -31,16 +31,28 @@ CANDLE_POSITIONS = ["timestamp", "open", "high", "low", "close", "volume", "open
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("_env", F.from_json("body", ENVELOPE_SCHEMA))
+    """Add the envelope, the candles (each one an array of text) and whether the body is JSON.
+
+    ``from_json`` also accepts cut-off text and text behind the JSON, so the body
+    is tested as the only element of an array.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    only_one = F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    elements = F.transform("_env.data.candles", lambda c: F.from_json(c, T.ArrayType(T.StringType())))
+    return (
+        payloads.withColumn("_env", F.from_json("body", ENVELOPE_SCHEMA))
+        .withColumn("_candles", elements)
+        .withColumn("_is_json", F.coalesce(only_one, F.lit(False)))
+    )
 
 
 def outcome() -> Column:
     """Outcome of one parsed request, checked in order."""
-    candles = F.col("_env.data.candles")
+    candles = F.col("_candles")
     return (
         F.when(F.col("http_status").isNull(), F.lit("transport_error"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_env").isNull(), F.lit("unparseable"))
+        .when(~F.col("_is_json"), F.lit("unparseable"))
         .when(candles.isNull(), F.lit("no_data"))
         .when(F.size(candles) == 0, F.lit("empty"))
         .otherwise(F.lit("ok"))
@@ -60,7 +72,7 @@ def ingest_candle_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     element = F.col("_c")
     fields = [F.get(element, i) for i in range(len(CANDLE_POSITIONS))]
     candles = good.select(
-        "request_id", "instrument_key", F.explode("_env.data.candles").alias("_c")
+        "request_id", "instrument_key", F.explode("_candles").alias("_c")
     ).select(
         "request_id",
         "instrument_key",
@@ -77,7 +89,7 @@ def ingest_candle_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def payload_failure_report(payloads: DataFrame) -> DataFrame:
     """Requests, candle elements and short elements per outcome."""
     parsed = _parsed(payloads).withColumn("_outcome", outcome())
-    candles = F.col("_env.data.candles")
+    candles = F.col("_candles")
     ok = F.col("_outcome") == "ok"
     n = F.when(ok, F.size(candles)).otherwise(F.lit(0))
     short = F.when(
