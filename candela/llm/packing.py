@@ -201,7 +201,7 @@ def _pack(bm25: Bm25, tokenizer_path: str, window: int):
         sequence = TaskContext.get().partitionId() << 40
         for shard in _shards(batches):
             texts = shard["text"].chunk(0)
-            ids = [np.append(i, np.uint32(END_OF_TEXT)) for i in tokenizer.encode(texts.to_pylist())]
+            ids = [np.append(i, np.uint32(END_OF_TEXT)) for i in tokenizer.encode(texts)]
             lengths = [len(i) for i in ids]
             cuts = iter(cut_lengths(sum(lengths), window))
             names, versions = shard["doc_id"].to_pylist(), shard["version"].to_pylist()

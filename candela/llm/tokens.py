@@ -6,6 +6,8 @@ import string
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 KNOWN_WORDS = 800_000
@@ -24,36 +26,53 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, as 32-bit unsigned integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text of a string column without nulls, as 32-bit unsigned integers."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        known = self.known
-        new = {word for words in split for word in words if word not in known}
-        if new:
-            self._learn(new)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
+        self._learn([word for word in distinct if word not in self.known])
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        flat = np.frombuffer(data or b"", np.uint32, int(np.frombuffer(ends, np.int64)[len(ids)]) // 4)
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()] // 4
+        return np.split(flat, bounds[1:-1]) if len(texts) else []
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters alone in one call; each is one unit to the tokenizer."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        units = np.array(encoding.word_ids, np.int64)
+        if units[-1] + 1 == len(words):
+            data = np.array(encoding.ids, np.uint32).tobytes()
+            bounds = (4 * np.searchsorted(units, np.arange(len(words) + 1))).tolist()
+            self.known.update((word, data[a:b]) for word, a, b in zip(words, bounds, bounds[1:]))
+        else:
+            # The tokenizer's tables do not know some character as a letter.
+            self.known.update((word, self._whole(word)) for word in words)
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode ``words``; letters and the signs behind them are separate."""
         known = self.known
-        stems = {word: word.rstrip(SIGNS) for word in words}
-        letters = [stem for stem in set(stems.values()) if stem.isalpha() and stem not in known]
+        stems = [word.rstrip(SIGNS) for word in words]
+        # Some letters, such as a dotted capital I, become a letter and a mark in lower case.
+        letters = {stem for stem in stems if stem not in known and stem.isalpha() and stem.lower().isalpha()}
         if letters:
-            encoding = self.tokenizer.encode(" ".join(letters), add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32)
-            bounds = np.searchsorted(np.array(encoding.word_ids), np.arange(len(letters) + 1)).tolist()
-            known.update((word, ids[a:b].tobytes()) for word, a, b in zip(letters, bounds, bounds[1:]))
-        whole = lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        for word, stem in stems.items():
-            tail = word[len(stem) :]
-            if stem.isalpha():
-                if tail and tail not in known:
-                    known[tail] = whole(tail)
-                known[word] = known[stem] + (known[tail] if tail else b"")
-            elif word not in known:
-                known[word] = whole(word)
+            self._learn_letters(list(letters))
+        for word, stem in zip(words, stems):
+            if word in known:
+                continue
+            if stem.isalpha() and stem in known:
+                tail = word[len(stem) :]
+                if tail not in known:
+                    known[tail] = self._whole(tail)
+                known[word] = known[stem] + known[tail]
+            else:
+                known[word] = self._whole(word)
 
 
 @lru_cache(maxsize=1)
