@@ -125,16 +125,15 @@ class ShardIndex:
         self.query = bucket[strongest]
         order = np.argsort(bucket, kind="stable")
         self.text, self.weight, bucket = text[order], weight[order], bucket[order]
-        self.starts = np.searchsorted(bucket, self.query)
-        self.ends = np.searchsorted(bucket, self.query, "right")
+        self.starts = np.searchsorted(bucket, np.arange((1 << BUCKET_BITS) + 1))
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share a telling word with ``seed``, best first."""
         first = self.of_text[seed]
-        words = range(first, min(first + QUERY_WORDS, self.of_text[seed + 1]))
+        words = self.query[first : min(first + QUERY_WORDS, self.of_text[seed + 1])]
         if not len(words):
             return np.zeros(0, np.int64)
-        held = [slice(self.starts[w], self.ends[w]) for w in words]
+        held = [slice(self.starts[w], self.starts[w + 1]) for w in words]
         text = np.concatenate([self.text[h] for h in held])
         score = np.bincount(text, np.concatenate([self.weight[h] for h in held]), len(self.unused)) * self.unused
         found = np.flatnonzero(score)

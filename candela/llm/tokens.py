@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,9 +17,10 @@ SIGNS = string.punctuation.replace("'", "")
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer whose tokens never span white space.
+    """Encodes texts with a tokenizer that ignores case and whose tokens never span white space.
 
-    Words recur, so each is encoded once and then looked up.  The ids equal those
+    Words recur, so each is encoded once and then looked up.  Lower-case ASCII
+    words reach the tokenizer's model unchanged, so they are given to it directly.  The ids equal those
     of ``Tokenizer.encode(text, add_special_tokens=False)``.
     """
 
@@ -30,7 +32,7 @@ class WordTokenizer:
         """Ids of each text of a string column without nulls, as 32-bit unsigned integers."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self._learn([word for word in distinct if word not in self.known])
@@ -59,18 +61,23 @@ class WordTokenizer:
         """Encode ``words``; letters and the signs behind them are separate."""
         known = self.known
         stems = [word.rstrip(SIGNS) for word in words]
+        stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
+        letters = {stem for stem in stems if stem not in known and stem.isalpha()}
+        model = self.tokenizer.model
+        for stem in filter(str.isascii, letters):
+            known[stem] = array("I", [token.id for token in model.tokenize(stem)]).tobytes()
         # Some letters, such as a dotted capital I, become a letter and a mark in lower case.
-        letters = {stem for stem in stems if stem not in known and stem.isalpha() and stem.lower().isalpha()}
-        if letters:
-            self._learn_letters(list(letters))
+        others = [stem for stem in letters if not stem.isascii() and stem.lower().isalpha()]
+        if others:
+            self._learn_letters(others)
         for word, stem in zip(words, stems):
             if word in known:
                 continue
             if stem.isalpha() and stem in known:
                 tail = word[len(stem) :]
-                if tail not in known:
+                if tail and tail not in known:
                     known[tail] = self._whole(tail)
-                known[word] = known[stem] + known[tail]
+                known[word] = known[stem] + known[tail] if tail else known[stem]
             else:
                 known[word] = self._whole(word)
 
