@@ -95,7 +95,7 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
     affected = (
         pending.changed.select("instrument_key")
         .distinct()
-        .withColumn(BUCKET, bucket_of(["instrument_key"], store.buckets))
+        .withColumn(BUCKET, bucket_of(["instrument_key"], pending.buckets))
         .checkpoint()
     )
     # The affected series: merged rows of the touched partitions, plus their

@@ -153,7 +153,8 @@ class PendingMerge:
 
     ``merged`` holds the complete new contents of every touched partition
     (checkpointed, with the partition columns); ``changed`` the batch rows
-    that beat or add to the stored table.  Writing tables derived from a
+    that beat or add to the stored table; ``buckets`` the table's own bucket
+    count.  Writing tables derived from a
     merge *before* committing it makes a stop between the two writes
     harmless: replaying the batch finds the same changes and rebuilds the
     same derived rows.
@@ -164,6 +165,7 @@ class PendingMerge:
     parts: list[str]
     changed: DataFrame
     existed: bool
+    buckets: int
 
     def commit(self) -> None:
         write_partitions(self.merged, self.path, self.parts)
@@ -184,7 +186,7 @@ def prepare_merge(
     batch, parts = _partitioning(latest_per_key(updates, key, order), bucket_cols or key, buckets, period_col)
     if not table_exists(spark, path):
         merged = batch.checkpoint()
-        return PendingMerge(path, merged, parts, merged.drop(*parts), existed=False)
+        return PendingMerge(path, merged, parts, merged.drop(*parts), existed=False, buckets=buckets)
     current = _touched(spark.read.parquet(path), batch, parts)
     cols = batch.columns
     # On a tie the stored row stays, so re-applying a batch changes nothing.
@@ -193,7 +195,7 @@ def prepare_merge(
     )
     merged = latest_per_key(both, key, order + ["_stored"]).checkpoint()
     changed = merged.where(~F.col("_stored")).drop("_stored", *parts)
-    return PendingMerge(path, merged.drop("_stored"), parts, changed, existed=True)
+    return PendingMerge(path, merged.drop("_stored"), parts, changed, existed=True, buckets=buckets)
 
 
 def merge_latest(

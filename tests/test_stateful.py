@@ -253,3 +253,13 @@ def test_validated_feed_is_split_once_into_clean_and_quarantine(spark, sf_small)
     assert clean.count() + quarantine.count() == feed.count()
     assert _rows(quarantine) == _rows(quality.quarantine_bad_candles(feed))
     assert _rows(clean) == _rows(quality.clean_candles(feed))
+
+
+def test_summary_stays_right_when_a_later_run_asks_for_more_buckets(spark, sf_small):
+    feed = jobs.raw_feed(spark, sf_small)
+    members = jobs.members(spark, sf_small)
+    paths = [storage.new_work_dir(spark, name) for name in ("test-grown-hist", "test-grown-summ")]
+    for buckets, (start, end) in enumerate(incremental.year_slices(feed), 1):
+        store = incremental.SummaryStore(*paths, buckets=buckets)
+        incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
+    assert_same_rows(store.summary(spark), jobs.daily_summary(spark, sf_small).toPandas(), sort_cols=["instrument_key", "timestamp"])
