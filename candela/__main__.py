@@ -2,6 +2,7 @@
 
     python -m candela --list
     python -m candela weekly_summary /data/market /data/out/weekly
+    python -m candela stream_latest_candle /data/market /data/out/latest --location /data/tables
     spark-submit --py-files candela.zip candela/__main__.py weekly_summary /data/market /data/out/weekly
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -19,12 +20,12 @@ from candela import jobs
 
 
 def available_jobs() -> dict[str, object]:
-    """Public functions of ``candela.jobs`` taking ``(spark, data_dir)``."""
+    """Public functions of ``candela.jobs`` taking ``(spark, data_dir)`` and perhaps a ``location``."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+        if list(inspect.signature(fn).parameters) in (["spark", "data_dir"], ["spark", "data_dir", "location"]):
             out[name] = fn
     return out
 
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--location", help="folder of the stored tables and checkpoints that this run continues")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -48,11 +50,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {"location": args.location} if args.location else {}
+    if options and "location" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no tables, so it takes no --location")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"candela-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -3,7 +3,9 @@ stored as ``<data_dir>/<table>.parquet`` and returns the result DataFrame.
 
 The jobs compose the operators in ``candela.operators`` and
 ``candela.sources``; stateful jobs (stored tables, incremental maintenance,
-streams) live in ``candela.plans`` and ``candela.streaming``.
+streams) live in ``candela.plans`` and ``candela.streaming``.  Those jobs also
+take a ``location`` for their tables and checkpoints: a later run with the same
+one replaces the batch run's tables, continues a merge or resumes a stream.
 """
 
 from __future__ import annotations
@@ -460,15 +462,20 @@ FILES_PER_BATCH = 1000
 HISTORY_MONTHS = 48
 
 
+def _place(spark: SparkSession, name: str, location: str | None) -> str:
+    """The folder ``name`` under ``location``, which later runs continue; without one, a fresh folder."""
+    return f"{location.rstrip('/')}/{name}" if location else storage.new_work_dir(spark, name)
+
+
 def _buckets(spark: SparkSession, data_dir: str) -> int:
     """Buckets per month sized from the landing log, about 128 MB a partition."""
     return storage.buckets_for(spark, f"{data_dir.rstrip('/')}/{FEED_FILE}", periods=HISTORY_MONTHS)
 
 
-def candle_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_etl_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The whole batch run; returns the stored daily summary."""
     instruments, _ = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
-    out = storage.new_work_dir(spark, "etl-run")
+    out = _place(spark, "etl-run", location)
     result = etl_run.run_candle_etl(spark, raw_feed(spark, data_dir), members(spark, data_dir), instruments, out)
     return result.daily
 
@@ -486,10 +493,10 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.sql_over_views(spark, views.INDUSTRY_WEEK_REPORT)
 
 
-def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_candle_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Feed merged slice by slice (by arrival year) into a stored history table."""
     feed = raw_feed(spark, data_dir)
-    path = storage.new_work_dir(spark, "candle-history")
+    path = _place(spark, "candle-history", location)
     for start, end in incremental.year_slices(feed):
         candles = feed_src.current_candles(incremental.slice_by_arrival(feed, start, end))
         storage.merge_latest(
@@ -505,13 +512,13 @@ def upsert_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_stored(spark, path)
 
 
-def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stored daily summary kept current slice by slice (by arrival year)."""
     feed = raw_feed(spark, data_dir)
     m = members(spark, data_dir)
     store = incremental.SummaryStore(
-        history_path=storage.new_work_dir(spark, "day-history"),
-        summary_path=storage.new_work_dir(spark, "daily-summary"),
+        history_path=_place(spark, "day-history", location),
+        summary_path=_place(spark, "daily-summary", location),
         buckets=_buckets(spark, data_dir),
     )
     for start, end in incremental.year_slices(feed):
@@ -524,8 +531,8 @@ def backfill_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.backfill_restatement(raw_feed(spark, data_dir), members(spark, data_dir), RESTATEMENT_CUTOFF)
 
 
-def _stream_tables(spark: SparkSession, name: str, data_dir: str) -> feed_stream.StreamTables:
-    base = storage.new_work_dir(spark, name)
+def _stream_tables(spark: SparkSession, name: str, data_dir: str, location: str | None) -> feed_stream.StreamTables:
+    base = _place(spark, name, location)
     return feed_stream.StreamTables(
         checkpoint=f"{base}/checkpoint", table=f"{base}/table", aux=f"{base}/aux", buckets=_buckets(spark, data_dir)
     )
@@ -538,48 +545,48 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.feed_stream(spark, table, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def stream_candle_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_candle_feed_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Candle history kept current from the feed stream; survives restarts."""
-    return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history", data_dir))
+    return feed_stream.upsert_candle_history(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-history", data_dir, location))
 
 
-def stream_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_indicators(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Daily summary with RSI kept current from the feed stream, restating late rows."""
     return feed_stream.daily_indicators_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators", data_dir)
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-indicators", data_dir, location)
     )
 
 
-def stream_minute_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_to_daily_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Minute-derived daily bars kept current from the feed stream."""
     return feed_stream.minute_to_daily_bars_stream(
-        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars", data_dir)
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-minute-bars", data_dir, location)
     )
 
 
-def stream_latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_candle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The most recent candle per instrument and interval, kept in streaming state."""
-    return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest", data_dir))
+    return feed_stream.latest_candle_stream(spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-latest", data_dir, location))
 
 
-def stream_arrivals_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrivals_per_hour(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Landed rows and batches per UTC hour of arrival and interval, as a streaming aggregate."""
     return feed_stream.arrivals_per_hour_stream(
-        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals", data_dir)
+        spark, _feed_stream(spark, data_dir), _stream_tables(spark, "stream-arrivals", data_dir, location)
     )
 
 
-def stream_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Weekly bars kept current from the feed stream; late deliveries restate their weeks."""
     return feed_stream.period_bars_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-weekly", data_dir), "week"
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-weekly", data_dir, location), "week"
     )
 
 
-def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Monthly bars kept current from the feed stream."""
     return feed_stream.period_bars_stream(
-        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly", data_dir), "month"
+        spark, _feed_stream(spark, data_dir), members(spark, data_dir), _stream_tables(spark, "stream-monthly", data_dir, location), "month"
     )
 
 

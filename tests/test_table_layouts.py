@@ -75,3 +75,20 @@ def test_white_space_and_huge_prices(spark):
     assert tuple(rows.select(parse_number("n"), exchange_timestamp("ts")).first()) == (12.5, None)
     prices = spark.createDataFrame([(1e25,), (2.0,)], "x double")
     assert prices.agg(exact_mean_r2("x")).first()[0] == 2.0
+
+
+def test_later_runs_continue_at_the_same_location(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/candle_feed.parquet")
+    table, location = str(tmp_path / "candle_feed.parquet"), str(tmp_path / "tables")
+    for part in feed.randomSplit([0.5, 0.5], seed=1):
+        part.write.mode("append").parquet(table)
+        arrivals = jobs.stream_arrivals_per_hour(spark, str(tmp_path), location)
+        history = jobs.stream_candle_feed_upsert(spark, str(tmp_path), location)
+    assert arrivals.agg(F.sum("rows")).first()[0] == feed.count()
+    assert history.count() == jobs.current_candles(spark, sf_small).count()
+
+
+def test_batch_run_replaces_the_run_before(spark, sf_small, tmp_path):
+    counts = [jobs.candle_etl_run(spark, sf_small, str(tmp_path)).count() for _ in range(2)]
+    exported = spark.read.option("header", True).csv(str(tmp_path / "etl-run" / "export" / "historical_summ"))
+    assert counts[0] == counts[1] == exported.count() > 0
