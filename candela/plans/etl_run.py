@@ -1,4 +1,4 @@
-"""The batch run: raw feed and member list to stored daily, weekly, monthly
+"""The batch run: raw feed (or candle service) and member list to stored daily, weekly, monthly
 and RSI tables, SQL views and CSV exports.
 
 Member candles are built once and written as a Parquet table; the four
@@ -19,8 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.operators import bars, daily, universe
+from candela.plans.history import fetch_history
 from candela.plans.views import publish_views
 from candela.sources import feed as feed_src
+from candela.sources.fetch import Transport
 
 
 @dataclass
@@ -49,8 +51,32 @@ def run_candle_etl(
     out_dir: str,
     universe_size: int = 5,
 ) -> EtlOutputs:
+    """The batch run over the landing log."""
+    return store_summaries(feed_src.day_candles(feed), members, instruments, out_dir, universe_size)
+
+
+def run_service_etl(
+    requests: DataFrame,
+    transport: Transport,
+    members: DataFrame,
+    instruments: DataFrame,
+    out_dir: str,
+    universe_size: int = 5,
+) -> EtlOutputs:
+    """The batch run over day candles fetched from the candle service, one call per request.
+
+    Candles without a time belong to no series and are left out.
+    """
+    candles = fetch_history(requests, transport).candles.where("timestamp IS NOT NULL")
+    return store_summaries(candles, members, instruments, out_dir, universe_size)
+
+
+def store_summaries(
+    day_candles: DataFrame, members: DataFrame, instruments: DataFrame, out_dir: str, universe_size: int = 5
+) -> EtlOutputs:
+    """Store, publish and export the four summary tables of the members' day candles."""
     out = out_dir.rstrip("/")
-    candles = universe.enriched_history(feed_src.day_candles(feed), members)
+    candles = universe.enriched_history(day_candles, members)
     member_candles = _store(candles, f"{out}/member_candles")
 
     plans = {

@@ -1,7 +1,7 @@
 """Candle history of a chosen universe, fetched from the candle service.
 
 The composition the batch run starts from when candles come from the
-service rather than the landing log: choose the first ``n`` members, find
+service rather than the landing log: take all members or the first ``n``, find
 their instruments, plan one request per instrument, call the service,
 decode the responses and tag every candle with its instrument.
 """
@@ -29,26 +29,31 @@ class FetchedHistory:
     requests: DataFrame
 
 
-def candle_history(
-    instruments: DataFrame,
-    members: DataFrame,
-    transport: Transport,
-    n: int = 5,
-    interval: str = "day",
-    from_date: str = "2024-10-02",
-    to_date: str = "2024-11-02",
-    partitions: int | None = None,
-) -> FetchedHistory:
-    """Typed candles (9 columns, keys first) of the first ``n`` members' NSE instruments.
+def fetch_history(requests: DataFrame, transport: Transport, partitions: int | None = None) -> FetchedHistory:
+    """Typed candles (9 columns, keys first) from the responses to ``requests``.
 
     Responses are checkpointed once fetched, so decoding and the quarantine
     read the saved bodies and every request is sent once.
     """
-    chosen = universe.first_n_constituents(members, n).drop("rank")
-    requests = plan_candle_requests(universe.select_universe(instruments, chosen), interval, from_date, to_date)
     responses = fetch_candles(requests, transport, partitions=partitions, materialise=True)
     payloads = responses.selectExpr(
         "monotonically_increasing_id() AS request_id", "instrument_key", "http_status", "body"
     )
     candles, quarantine = ingest_candle_payloads(payloads)
     return FetchedHistory(candles.select(*HISTORY_COLUMNS), quarantine, requests)
+
+
+def candle_history(
+    instruments: DataFrame,
+    members: DataFrame,
+    transport: Transport,
+    n: int | None = None,
+    interval: str = "day",
+    from_date: str = "2024-10-02",
+    to_date: str = "2024-11-02",
+    partitions: int | None = None,
+) -> FetchedHistory:
+    """Candles of the members' NSE instruments; with ``n``, of the first ``n`` members by name."""
+    chosen = members if n is None else universe.first_n_constituents(members, n).drop("rank")
+    requests = plan_candle_requests(universe.select_universe(instruments, chosen), interval, from_date, to_date)
+    return fetch_history(requests, transport, partitions)

@@ -140,3 +140,30 @@ def test_http_transport_retries_throttling_with_backoff(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", not_found)
     waits.clear()
     assert t({"request_path": "y"})[:2] == (404, "missing") and waits == []
+
+
+def test_service_run_sends_each_request_once(spark, tmp_path):
+    from candela.plans.etl_run import run_service_etl
+
+    # Members, instruments and the service's answers are made up for the test.
+    isins = [f"INQ{i}" for i in range(4)]
+    members = spark.createDataFrame(
+        [(f"Company {i}", "Metals", i, "EQ", i) for i in isins],
+        "company_name string, industry string, symbol string, series string, ISIN_code string",
+    )
+    requests = spark.createDataFrame(
+        [(f"NSE_EQ|{i}", "day", "2024-11-02", "2024-10-02", i) for i in isins],
+        "instrument_key string, interval string, to_date string, from_date string, request_path string",
+    )
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    body = '{"status":"success","data":{"candles":[["2024-10-04T00:00:00+05:30",2,3,1,2.5,10,0],["2024-10-03T00:00:00+05:30",1,2,0.5,1.5,5,0]]}}'
+
+    def transport(request):
+        with open(f"{calls}/{request['request_path']}", "a") as log:
+            log.write("x")
+        return 200, body, None
+
+    out = run_service_etl(requests, transport, members, requests.select("instrument_key"), str(tmp_path / "out"))
+    assert {p.name: p.read_text() for p in calls.iterdir()} == dict.fromkeys(isins, "x")
+    assert (out.daily.count(), out.rsi.count(), out.weekly.count(), out.monthly.count()) == (8, 8, 4, 4)
