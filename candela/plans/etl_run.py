@@ -63,11 +63,8 @@ def run_service_etl(
     out_dir: str,
     universe_size: int = 5,
 ) -> EtlOutputs:
-    """The batch run over day candles fetched from the candle service, one call per request.
-
-    Candles without a time belong to no series and are left out.
-    """
-    candles = fetch_history(requests, transport).candles.where("timestamp IS NOT NULL")
+    """The batch run over day candles fetched from the candle service, one call per request."""
+    candles = fetch_history(requests, transport).candles
     return store_summaries(candles, members, instruments, out_dir, universe_size)
 
 

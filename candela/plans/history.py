@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from candela.operators import universe
 from candela.sources.fetch import Transport, fetch_candles
@@ -32,14 +33,23 @@ class FetchedHistory:
 def fetch_history(requests: DataFrame, transport: Transport, partitions: int | None = None) -> FetchedHistory:
     """Typed candles (9 columns, keys first) from the responses to ``requests``.
 
+    Ranges can overlap: each candle is taken once, whole, from the response of the
+    highest priority, then of the latest range.  Candles without a time belong to no
+    series and are left out.
+
     Responses are checkpointed once fetched, so decoding and the quarantine
     read the saved bodies and every request is sent once.
     """
     responses = fetch_candles(requests, transport, partitions=partitions, materialise=True)
     payloads = responses.selectExpr(
-        "monotonically_increasing_id() AS request_id", "instrument_key", "http_status", "body"
+        "monotonically_increasing_id() AS request_id", "instrument_key", "http_status", "body",
+        "priority", "to_date", "from_date",
+    )
+    candles, quarantine = ingest_candle_payloads(payloads, origin=["priority", "to_date", "from_date"])
+    newest = Window.partitionBy("instrument_key", "timestamp").orderBy(
+        F.desc("priority"), F.desc("to_date"), F.desc("from_date"), F.desc("request_id"), "position"
     )
-    candles, quarantine = ingest_candle_payloads(payloads)
+    candles = candles.where("timestamp IS NOT NULL").withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
     return FetchedHistory(candles.select(*HISTORY_COLUMNS), quarantine, requests)
 
 

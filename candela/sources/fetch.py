@@ -26,7 +26,7 @@ Transport = Callable[[dict], tuple]
 REQUEST_COLUMNS = ["instrument_key", "interval", "to_date", "from_date", "request_path"]
 FETCH_SCHEMA = (
     "instrument_key string, interval string, to_date string, from_date string, request_path string, "
-    "http_status int, body string, error string"
+    "priority long, http_status int, body string, error string"
 )
 
 
@@ -86,6 +86,9 @@ def fetch_candles(
 ) -> DataFrame:
     """One response row per request: the request columns plus status, body and error.
 
+    Requests can have a ``priority`` (long, 0 if absent), which their responses keep:
+    where responses hold the same candle, the one of the highest priority counts.
+
     With ``materialise`` the responses are checkpointed to the session's
     checkpoint directory, so later actions (decoding, failure reports) read
     the saved bodies instead of calling the service again.
@@ -96,6 +99,7 @@ def fetch_candles(
         for pdf in batches:
             results = [transport(row) for row in pdf.to_dict("records")]
             out = pdf[REQUEST_COLUMNS].copy()
+            out["priority"] = pdf["priority"] if "priority" in pdf else 0
             out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
             out["body"] = [r[1] for r in results]
             out["error"] = [r[2] for r in results]

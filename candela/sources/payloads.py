@@ -9,6 +9,8 @@ read with ``get`` so a short array gives NULL fields instead of an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,26 +61,28 @@ def outcome() -> Column:
     )
 
 
-def ingest_candle_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_candle_payloads(payloads: DataFrame, origin: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(candles, quarantine).
 
     Candles: one typed row per element of ``data.candles`` of every
-    successful request (overlapping requests are all kept).  Quarantine: the
-    request_id, key, status and reason of every failed, unparseable or
-    data-less request.
+    successful request (overlapping requests are all kept).  With ``origin``,
+    these payload columns and the candle's ``position`` in its response follow.
+    Quarantine: the request_id, key, status and reason of every failed,
+    unparseable or data-less request.
     """
     parsed = _parsed(payloads).withColumn("_outcome", outcome())
     good = parsed.where(F.col("_outcome").isin("ok", "empty"))
     element = F.col("_c")
     fields = [F.get(element, i) for i in range(len(CANDLE_POSITIONS))]
     candles = good.select(
-        "request_id", "instrument_key", F.explode("_candles").alias("_c")
+        "request_id", "instrument_key", *origin, F.posexplode("_candles").alias("position", "_c")
     ).select(
         "request_id",
         "instrument_key",
         isin_of_key("instrument_key").alias("ISIN_code"),
         exchange_timestamp(fields[0]).alias("timestamp"),
         *[parse_number(f).alias(name) for f, name in zip(fields[1:], CANDLE_POSITIONS[1:])],
+        *([*origin, "position"] if origin else []),
     )
     quarantine = parsed.where(~F.col("_outcome").isin("ok", "empty")).select(
         "request_id", "instrument_key", "http_status", F.col("_outcome").alias("reason")

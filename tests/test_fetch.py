@@ -167,3 +167,25 @@ def test_service_run_sends_each_request_once(spark, tmp_path):
     out = run_service_etl(requests, transport, members, requests.select("instrument_key"), str(tmp_path / "out"))
     assert {p.name: p.read_text() for p in calls.iterdir()} == dict.fromkeys(isins, "x")
     assert (out.daily.count(), out.rsi.count(), out.weekly.count(), out.monthly.count()) == (8, 8, 4, 4)
+
+
+def test_overlapping_ranges_give_each_candle_once(spark):
+    from candela.plans.history import fetch_history
+
+    # Made-up requests and answers: the ranges share 3 October, and the newer answer corrects it.
+    requests = spark.createDataFrame(
+        [("NSE_EQ|A", "day", "2024-10-04", "2024-10-03", "old", 1), ("NSE_EQ|A", "day", "2024-10-03", "2024-10-02", "new", 2),
+         ("NSE_EQ|A", "day", "2024-10-05", "2024-10-02", "failed", 3)],
+        "instrument_key string, interval string, to_date string, from_date string, request_path string, priority long",
+    )
+
+    def transport(request):
+        if request["request_path"] == "failed":
+            return 500, "", None
+        days, close = ((4, 3), 1) if request["request_path"] == "old" else ((3, 3, 2), 2)
+        candles = ",".join(f'["2024-10-0{day}T00:00:00+05:30",1,1,1,{close + i / 4},1,0]' for i, day in enumerate(days))
+        return 200, f'{{"status":"success","data":{{"candles":[{candles}]}}}}', None
+
+    found = fetch_history(requests, transport)
+    assert {(r.timestamp.day, r.close) for r in found.candles.collect()} == {(4, 1.0), (3, 2.0), (2, 2.5)}
+    assert found.candles.count() == 3 and found.quarantine.count() == 1
