@@ -26,19 +26,22 @@ MIN_PAGES = 5
 MIN_SHARE = 0.3
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+NAMING = frozenset(("class", "id", "role"))
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split()
 )
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-# Words in a class, id or role that name page furniture.
+# Whole class, id and role names of page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Elements that hold or head the text, whatever they are named.
+NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 # An opening tag on the left closes an open element on the right.
 CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
@@ -58,6 +61,11 @@ class Element:
     subtree: int = 0
 
 
+def _names_furniture(attributes: str) -> bool:
+    named = [a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in NAMING]
+    return not FURNITURE.isdisjoint(" ".join(named).lower().split())
+
+
 def parse(page: str) -> Element:
     """The element tree of ``page``; unclosed and stray tags are tolerated."""
     root = Element("")
@@ -77,8 +85,7 @@ def parse(page: str) -> Element:
         ended = CLOSES.get(tag, ("p",) if tag in BLOCKS_END_P else ())
         while stack[-1].tag in ended:
             stack.pop()
-        named = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower()
-        element = Element(tag, bool(FURNITURE.intersection(re.split(r"[^a-z]+", named))))
+        element = Element(tag, tag not in NEVER_FURNITURE and _names_furniture(attributes))
         stack[-1].parts.append(element)
         if tag in RAW:
             end = RAW[tag].search(page, at)

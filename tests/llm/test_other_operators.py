@@ -54,3 +54,17 @@ def test_page_texts(spark):
     found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "T3 Body & soul 3 end"
     assert (found[20], found[21], found[22]) == ("Title One two", "", "x")
+
+
+def _text(page: str, template: frozenset = frozenset()) -> str:
+    root = pages.parse(page)
+    pages.hash_subtrees(root)
+    return pages.main_text(root, template)
+
+
+def test_only_whole_names_mark_furniture():
+    page = (
+        '<body class="has-sidebar"><article class="post comments-open" id=share><h2 id="related-work">Related work</h2>'
+        '<h2 id="share">Prices</h2><p data-id="menu" title="class = ad">Text</p><div class="box AD">Buy</div></article></body>'
+    )
+    assert _text(page) == "Related work Prices Text"
