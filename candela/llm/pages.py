@@ -4,7 +4,8 @@ Pages of one host share menus, notices and footers.  Every element subtree is
 hashed, the hashes are counted per host in Spark, and subtrees that recur on many
 pages of their host are deleted.  Elements that are never article text go by
 their tag or by what their class, id or role says, so pages of a host seen only
-once are cleaned as well.  Where a page marks its article, only that is read.
+once are cleaned as well.  All other text is kept.  Where a page marks its article,
+that decides about headers: those inside hold the title, others are furniture.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ NAMING = frozenset(("class", "id", "role"))
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
 )
+# Elements that mark the article; a header in one belongs to the text.
+MARKS = frozenset(("article", "main"))
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 # Whole class, id and role names of page furniture.
 FURNITURE = frozenset(
@@ -112,36 +115,18 @@ def hash_subtrees(element: Element) -> list[int]:
     return hashes
 
 
-def _marked_articles(root: Element) -> list[Element]:
-    """The outermost ``article`` elements, or else ``main``, outside page furniture."""
-    for wanted in ("article", "main"):
-        found, queue = [], [root]
-        while queue:
-            element = queue.pop()
-            if element.tag == wanted:
-                found.append(element)
-            else:
-                inner = [p for p in element.parts if isinstance(p, Element) and not p.furniture and p.tag not in DROPPED]
-                queue += reversed(inner)
-        if found:
-            return found
-    return [root]
-
-
 def main_text(root: Element, template: frozenset[int]) -> str:
-    """The article text of a hashed tree without the subtrees in ``template``."""
+    """All text of a hashed tree but page furniture and the subtrees in ``template``."""
     pieces: list[str] = []
-    for article in _marked_articles(root):
-        # An article's own header holds its title.
-        dropped = DROPPED - {"header"} if article.tag == "article" else DROPPED
-        queue: list[str | Element] = [article]
-        while queue:
-            part = queue.pop()
-            if isinstance(part, str):
-                pieces.append(html.unescape(part))
-            elif part is article or not (part.furniture or part.subtree in template or part.tag in dropped):
-                edge = [] if part.tag in INLINE else [" "]
-                queue += [*edge, *reversed(part.parts), *edge]
+    queue: list[tuple[str | Element, bool]] = [(root, False)]
+    while queue:
+        part, marked = queue.pop()
+        if isinstance(part, str):
+            pieces.append(html.unescape(part))
+        elif not (part.furniture or part.subtree in template or part.tag in DROPPED or (part.tag == "header" and not marked)):
+            marked = marked or part.tag in MARKS
+            edge = [] if part.tag in INLINE else [" "]
+            queue += [(each, marked) for each in (*edge, *reversed(part.parts), *edge)]
     return " ".join("".join(pieces).split())
 
 

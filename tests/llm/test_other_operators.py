@@ -68,3 +68,13 @@ def test_only_whole_names_mark_furniture():
         '<h2 id="share">Prices</h2><p data-id="menu" title="class = ad">Text</p><div class="box AD">Buy</div></article></body>'
     )
     assert _text(page) == "Related work Prices Text"
+
+
+def test_text_outside_a_marked_article_is_kept():
+    page = (
+        "<header>Site</header><div><h1>Title</h1><p>The main text.</p></div><article><header>Card</header>Teaser</article>"
+        "<div><ul><li>Latest posts</ul></div><footer>f</footer>"
+    )
+    assert _text(page) == "Title The main text. Card Teaser Latest posts"
+    posts = pages.hash_subtrees(pages.parse("<ul><li>Latest posts</ul>"))
+    assert _text(page, frozenset(posts)) == "Title The main text. Card Teaser"
