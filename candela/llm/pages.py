@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,6 @@ from candela.llm.staging import staged, text_version
 from candela.sources.tables import read_table
 
 MIN_PAGES = 5
-MIN_SHARE = 0.3
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -52,7 +52,7 @@ BLOCKS_END_P = frozenset("address article aside blockquote div dl fieldset foote
 # Elements that can be template; single paragraphs and words also recur in articles.
 CONTAINERS = frozenset("div dl fieldset ol section table ul".split())
 
-SUBTREES = "host string, subtree long"
+SUBTREES = "host string, version long, content long, subtree long"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
 
@@ -100,15 +100,18 @@ def parse(page: str) -> Element:
 
 
 def hash_subtrees(element: Element) -> list[int]:
-    """Hash every subtree that holds text, in the tree itself; returns the hashes of containers."""
+    """Hash every subtree that holds text, in the tree itself; returns the hashes of containers.
+
+    Furniture is passed over, as it goes anyway and can differ from page to page.
+    """
     hashes: list[int] = []
     order, open_elements = [], [element]
     while open_elements:
         order.append(open_elements.pop())
-        open_elements += [part for part in order[-1].parts if isinstance(part, Element)]
+        open_elements += [p for p in order[-1].parts if isinstance(p, Element) and not (p.furniture or p.tag in DROPPED)]
     for each in reversed(order):
-        inside = [part if isinstance(part, str) else str(part.subtree) for part in each.parts]
-        if any(part.strip("0 \t\r\n") for part in inside):
+        inside = [part.strip() if isinstance(part, str) else part.subtree and str(part.subtree) for part in each.parts]
+        if inside := [part for part in inside if part]:
             each.subtree = xxhash.xxh3_64_intdigest("\0".join([each.tag, *inside])) - (1 << 63) or 1
             if each.tag in CONTAINERS:
                 hashes.append(each.subtree)
@@ -136,12 +139,17 @@ def _host(url: Column) -> Column:
 
 def _page_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, found = [], []
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            subtrees = set(hash_subtrees(parse(page.as_py())))
-            hosts += [host] * len(subtrees)
+        rows, found = [], []
+        contents = np.zeros(batch.num_rows, np.int64)
+        for row, page in enumerate(batch.column(2)):
+            root = parse(page.as_py())
+            subtrees = set(hash_subtrees(root))
+            contents[row] = root.subtree
+            rows += [row] * len(subtrees)
             found += subtrees
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64())], names=["host", "subtree"])
+        held = pa.array(rows, pa.int64())
+        columns = [batch.column(0).take(held), batch.column(1).take(held), pa.array(contents).take(held), pa.array(found, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "version", "content", "subtree"])
 
 
 def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,18 +163,18 @@ def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Subtrees that recur on a host: host, subtree.
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The template subtrees on each page that has any: host, version, template.
 
-    A subtree belongs to the template when at least ``min_pages`` distinct pages
-    and ``min_share`` of the host's distinct pages hold it.  Copies of one page
-    count once.
+    A subtree belongs to the template when at least ``min_pages`` pages of the host
+    with different contents hold it, however many pages the host has.  Copies of one
+    page count once, also where their menus and ads differ.
     """
-    distinct = pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"), text_version(F.col("html")).alias("version"))
-    distinct = distinct.dropDuplicates(["host", "version"])
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = distinct.select("host", "html").mapInArrow(_page_subtrees, SUBTREES).groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n") >= min_pages).join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
+    subtrees = pages.select("host", "version", "html").mapInArrow(_page_subtrees, SUBTREES).distinct()
+    subtrees = staged(subtrees, "page-subtrees")
+    counts = subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    found = subtrees.join(counts.where(F.col("n") >= min_pages), ["host", "subtree"])
+    return found.groupBy("host", "version").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -177,9 +185,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Returns page_id, url, text, n_chars.
     """
-    templates = staged(site_templates(pages), "site-templates").groupBy("host").agg(F.collect_list("subtree").alias("template"))
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(_page_texts, TEXTS)
+    rows = pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        F.coalesce("html", F.lit("")).alias("html"),
+        _host(F.col("url")).alias("host"),
+        text_version(F.col("html")).alias("version"),
+    )
+    templates = staged(page_templates(rows), "page-templates")
+    return rows.join(templates, ["host", "version"], "left").select("page_id", "url", "html", "template").mapInArrow(_page_texts, TEXTS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

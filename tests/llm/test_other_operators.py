@@ -78,3 +78,12 @@ def test_text_outside_a_marked_article_is_kept():
     assert _text(page) == "Title The main text. Card Teaser Latest posts"
     posts = pages.hash_subtrees(pages.parse("<ul><li>Latest posts</ul>"))
     assert _text(page, frozenset(posts)) == "Title The main text. Card Teaser"
+
+
+def test_templates_of_one_section_and_copied_articles(spark):
+    # Made-up site: 6 of 40 pages have a section's menu, and one article stands under 6 addresses with changing ads.
+    menu = "<div><p>Section menu</p></div>"
+    rows = [(i, f"https://c.example.com/{i}", f"<body>{menu if i < 6 else ''}<p>Text {i}</p>") for i in range(40)]
+    rows += [(i, f"https://c.example.com/{i}", f"<div class=ad>Ad {i}</div><div><p>Copied article</p></div>") for i in range(50, 56)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" if i < 40 else "Copied article" for i, _, _ in rows}
