@@ -33,7 +33,8 @@ TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
 END_OF_TEXT = 1
 BUCKET_BITS = 18
-QUERY_WORDS = 12
+# Words in this share of a shard's documents are scored for all seeds at once.
+COMMON_SHARE = 0.1
 SHARD_DOCS = 2000
 SHARD_BYTES = 8 << 20
 GROUP_DOCS = 1000
@@ -118,25 +119,40 @@ class ShardIndex:
     def __init__(self, texts: pa.Array, bm25: Bm25):
         parts = [(row + t, b, bm25.weights(t, b, c, len(o) - 1)) for row, d, o in chunks(texts) for t, b, c in [_terms(d, o)]]
         text, bucket, weight = (np.concatenate(column) for column in zip(*parts))
-        self.unused = np.ones(len(texts), bool)
+        n = len(texts)
+        self.unused = np.ones(n, bool)
         self.next = 0
-        strongest = np.lexsort((-weight, text))
-        self.of_text = np.searchsorted(text[strongest], np.arange(len(texts) + 1))
-        self.query = bucket[strongest]
+        # A word that one text of the shard holds finds no other.
+        holders = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+        common = holders >= max(2, n * COMMON_SHARE)
+        self.common_scores = self._scores(text, bucket, weight, common, n)
+        rarer = (holders[bucket] > 1) & ~common[bucket]
+        text, bucket, weight = text[rarer], bucket[rarer], weight[rarer]
+        self.of_text = np.searchsorted(text, np.arange(n + 1))
+        self.query = bucket
         order = np.argsort(bucket, kind="stable")
-        self.text, self.weight, bucket = text[order], weight[order], bucket[order]
-        self.starts = np.searchsorted(bucket, np.arange((1 << BUCKET_BITS) + 1))
+        self.text, self.weight = text[order], weight[order]
+        self.starts = np.searchsorted(bucket[order], np.arange((1 << BUCKET_BITS) + 1))
+
+    @staticmethod
+    def _scores(text: np.ndarray, bucket: np.ndarray, weight: np.ndarray, common: np.ndarray, n: int) -> np.ndarray:
+        """Scores of all texts for all seeds by the words marked in ``common``, as one matrix product."""
+        column = np.cumsum(common) - 1
+        chosen = common[bucket]
+        at = text[chosen], column[bucket[chosen]]
+        weights = np.zeros((n, int(common.sum())), np.float32)
+        weights[at] = weight[chosen]
+        return (weights > 0).astype(np.float32) @ weights.T
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a telling word with ``seed``, best first."""
-        first = self.of_text[seed]
-        words = self.query[first : min(first + QUERY_WORDS, self.of_text[seed + 1])]
-        if not len(words):
-            return np.zeros(0, np.int64)
-        held = [slice(self.starts[w], self.starts[w + 1]) for w in words]
-        text = np.concatenate([self.text[h] for h in held])
-        score = np.bincount(text, np.concatenate([self.weight[h] for h in held]), len(self.unused)) * self.unused
-        found = np.flatnonzero(score)
+        """Unused documents that share a word with ``seed``, best first by all shared words."""
+        score = self.common_scores[seed].astype(np.float64)
+        words = self.query[self.of_text[seed] : self.of_text[seed + 1]]
+        if len(words):
+            held = [slice(a, b) for a, b in zip(self.starts[words].tolist(), self.starts[words + 1].tolist())]
+            text = np.concatenate([self.text[h] for h in held])
+            score += np.bincount(text, np.concatenate([self.weight[h] for h in held]), len(score))
+        found = np.flatnonzero(score * self.unused)
         return found[np.argsort(-score[found], kind="stable")]
 
     def take(self, text: int) -> int:

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candela.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, quality, repeats
@@ -149,3 +150,14 @@ def test_quality_on_unseen_labels(spark, data_root):
     good = [r.kept for r in verdicts if r.quality == 1 and r.toxic == 0]
     poor = [r.kept for r in verdicts if r.quality == 0]
     assert np.mean(good) > 0.98 and np.mean(poor) < 0.05
+
+
+def test_all_shared_words_find_neighbours():
+    own = " ".join(f"only{i}" for i in range(30))
+    texts = pa.array([f"{own} weak tie", "other words", f"tie {_words(7, 20)}", "weak tie", "other"] + ["filler"] * 40)
+    _, data, offsets = next(packing.chunks(texts))
+    _, bucket, count = packing._terms(data, offsets)
+    bm25 = packing.Bm25(np.bincount(bucket, minlength=1 << packing.BUCKET_BITS), len(texts), int(count.sum()))
+    index = packing.ShardIndex(texts, bm25)
+    index.take(0)
+    assert index.neighbours(0).tolist() == [3, 2]
