@@ -119,7 +119,6 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         task, store = TaskContext.get(), _store(path)
         name = f"{store[1].rstrip('/')}/part-{task.partitionId():05d}.warc.gz"
         draft = f"{store[1].rstrip('/')}/_draft-{task.partitionId():05d}-{task.taskAttemptId()}"
-        store[0].create_dir(store[1], recursive=True)
         records = 0
         with store[0].open_output_stream(draft, compression=None) as file:
             for batch in batches:
@@ -130,6 +129,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         store[0].move(draft, name)
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([records])], names=["path", "records"])
 
+    store, folder = _store(path)
+    store.create_dir(folder, recursive=True)
     return mark_revisits(pages, least_bytes).mapInArrow(write, WRITTEN).agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
 
 
