@@ -41,9 +41,10 @@ def exchange_timestamp(ts: str | Column) -> Column:
 
 
 def parse_number(text: str | Column) -> Column:
-    """Numeric text -> DOUBLE; empty, 'NaN', '-', NULL or other text -> NULL."""
+    """Numeric text -> DOUBLE; empty, 'NaN', '-', NULL, other text or a number beyond all doubles -> NULL."""
     t = F.trim(_col(text), F.lit(WHITE_SPACE))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def isin_of_key(key: str | Column) -> Column:

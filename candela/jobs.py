@@ -10,17 +10,22 @@ one replaces the batch run's tables, continues a merge or resumes a stream.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import approx, bars, cross_section, daily, intraday, quality, recursive, universe
+from candela.operators import approx, bars, cross_section, daily, forecast, intraday, momentum, quality, recursive
+from candela.operators import sources_compared, universe, versions
+from candela.sources import answers
 from candela.sources import feed as feed_src
+from candela.sources.fetch import HttpTransport
 from candela.sources import instruments as instruments_src
 from candela.sources import members as members_src
 from candela.sources import payloads as payloads_src
 from candela.sources.requests import plan_candle_requests as plan_requests
 from candela.sources.tables import read_table
-from candela.plans import etl_run, incremental, restatement, storage, views
+from candela.plans import etl_run, incremental, restatement, service_run, storage, views
 from candela.streaming import feed_stream
 
 # Default parameters of the batch run: the request window and universe size.
@@ -618,3 +623,103 @@ def intraday_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_breadth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each industry's members closing the week above their 20-row SMA."""
     return cross_section.industry_breadth_weekly(member_candles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- candle service
+
+
+def _answers(spark: SparkSession, data_dir: str, service_url: str | None) -> service_run.Answers:
+    return service_run.live_answers(HttpTransport(service_url)) if service_url else service_run.recorded_answers(raw_payloads(spark, data_dir))
+
+
+def candle_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, service_url: str | None = None, from_date: str | None = None, to_date: str | None = None
+) -> DataFrame:
+    """Typed day candles of every member instrument from the candle service, each once; written as a table.
+
+    The answers are those recorded in ``candle_payloads`` unless ``service_url``
+    names a live service.
+    """
+    settings = service_run.RunSettings(from_date, to_date)
+    candles, _, _ = service_run.member_history(raw_instruments(spark, data_dir), members(spark, data_dir), _answers(spark, data_dir, service_url), settings)
+    path = _place(spark, "service-candles", location)
+    candles.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def service_etl_run(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    service_url: str | None = None,
+    from_date: str | None = None,
+    to_date: str | None = None,
+    interval: str = "day",
+    universe_size: int | None = None,
+) -> DataFrame:
+    """The service flow: members, requests, answers, then daily, weekly, monthly and RSI tables, views and exports.
+
+    Returns the stored daily summary.  Answers are taken as in ``candle_history``.
+    """
+    settings = service_run.RunSettings(from_date, to_date, interval, universe_size)
+    answered = _answers(spark, data_dir, service_url)
+    out = _place(spark, "service-flow", location)
+    run = service_run.run_service_flow(spark, raw_instruments(spark, data_dir), members(spark, data_dir), answered, out, settings)
+    return run.summaries.daily
+
+
+def plan_missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for the date ranges of each universe instrument that no successful answer covers yet."""
+    return answers.missing_requests(select_universe(spark, data_dir), raw_payloads(spark, data_dir))
+
+
+def feed_service_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day candles that differ between the feed and the service, or that one of them lacks."""
+    return sources_compared.feed_service_reconciliation(raw_feed(spark, data_dir), raw_payloads(spark, data_dir))
+
+
+def combined_day_candles(spark: SparkSession, data_dir: str, location: str | None = None, feed_folders: str | None = None) -> DataFrame:
+    """One day-candle history from the feed and the service, written as a table.
+
+    ``feed_folders`` names further folders with feed files, separated by commas.
+    """
+    more = [spark.read.schema(feed_src.FEED_SCHEMA).parquet(folder) for folder in (feed_folders or "").split(",") if folder]
+    feed = feed_src.union_batches([raw_feed(spark, data_dir), *more])
+    combined = sources_compared.combined_day_candles(feed, raw_payloads(spark, data_dir))
+    path = _place(spark, "combined-candles", location)
+    combined.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- history of versions, backtest and forecast
+
+
+def candle_version_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every version of every candle with the time span in which it was the known one, written as a table."""
+    path = _place(spark, "candle-versions", location)
+    versions.candle_version_history(raw_feed(spark, data_dir)).write.mode("overwrite").partitionBy("interval").parquet(path)
+    return spark.read.parquet(path).select(*versions.VERSION_COLUMNS)
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly portfolio of the members that rose most over three months, against holding all."""
+    return momentum.momentum_backtest(member_candles(spark, data_dir))
+
+
+FORECAST_FROM = "2024-01-01"
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str, location: str | None = None, forecast_from: str = FORECAST_FROM) -> DataFrame:
+    """Forecast of each member's volatility over its next 20 candles, for days from ``forecast_from`` on.
+
+    The model learns from earlier days only.  It is stored next to a table of its
+    errors and those of a constant forecast.
+    """
+    start, base = dt.date.fromisoformat(forecast_from), _place(spark, "volatility", location)
+    features = _stored(spark, forecast.volatility_features(member_candles(spark, data_dir)), "volatility-features")
+    model = forecast.fit_volatility_model(features, start)
+    if model.model:
+        model.model.write().overwrite().save(f"{base}/model")
+    forecasts = model.forecast(features.where(F.col("timestamp") >= F.lit(start)))
+    forecast.forecast_errors(forecasts, model.mean_vol).write.mode("overwrite").parquet(f"{base}/errors")
+    return forecasts.select("instrument_key", "timestamp", "past_vol", "forecast_vol", "actual_vol")

@@ -138,11 +138,15 @@ def log_returns(enriched: DataFrame, extra: list[str] | None = None) -> DataFram
     )
 
 
+def return_volatility(length: int) -> Column:
+    """Sample standard deviation of the last ``length`` log returns, once all are there."""
+    frame = _rows(-(length - 1))
+    return F.when(F.count("log_return").over(frame) == length, F.stddev_samp("log_return").over(frame))
+
+
 def rolling_volatility(returns: DataFrame, length: int = 20, periods_per_year: int = 252) -> DataFrame:
     """Sample standard deviation of ``length`` complete log returns, and annualised."""
-    frame = _rows(-(length - 1))
-    full = F.count("log_return").over(frame) == length
-    vol = F.when(full, F.stddev_samp("log_return").over(frame))
+    vol = return_volatility(length)
     return returns.select(
         "instrument_key",
         "timestamp",

@@ -69,9 +69,13 @@ def run_service_etl(
 
 
 def store_summaries(
-    day_candles: DataFrame, members: DataFrame, instruments: DataFrame, out_dir: str, universe_size: int = 5
+    day_candles: DataFrame, members: DataFrame, instruments: DataFrame, out_dir: str, universe_size: int | None = 5
 ) -> EtlOutputs:
-    """Store, publish and export the four summary tables of the members' day candles."""
+    """Store, publish and export the four summary tables of the members' day candles.
+
+    ``universe_size`` members are published as the chosen ones, by default the
+    first five by name; with None all are.
+    """
     out = out_dir.rstrip("/")
     candles = universe.enriched_history(day_candles, members)
     member_candles = _store(candles, f"{out}/member_candles")
@@ -85,7 +89,7 @@ def store_summaries(
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
         futures = {k: pool.submit(_store, df, f"{out}/tables/{name}") for k, (df, name) in plans.items()}
         tables = {k: f.result() for k, f in futures.items()}
-    chosen = universe.first_n_constituents(members, universe_size)
+    chosen = members if universe_size is None else universe.first_n_constituents(members, universe_size)
     # The chosen members are also published under the view name that
     # existing SQL queries read.
     names = publish_views(

@@ -61,6 +61,11 @@ def outcome() -> Column:
     )
 
 
+def with_outcome(payloads: DataFrame) -> DataFrame:
+    """Parse every response and add its outcome as ``_outcome``."""
+    return _parsed(payloads).withColumn("_outcome", outcome())
+
+
 def ingest_candle_payloads(payloads: DataFrame, origin: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(candles, quarantine).
 
@@ -70,7 +75,7 @@ def ingest_candle_payloads(payloads: DataFrame, origin: Sequence[str] = ()) -> t
     Quarantine: the request_id, key, status and reason of every failed,
     unparseable or data-less request.
     """
-    parsed = _parsed(payloads).withColumn("_outcome", outcome())
+    parsed = with_outcome(payloads)
     good = parsed.where(F.col("_outcome").isin("ok", "empty"))
     element = F.col("_c")
     fields = [F.get(element, i) for i in range(len(CANDLE_POSITIONS))]
@@ -92,7 +97,7 @@ def ingest_candle_payloads(payloads: DataFrame, origin: Sequence[str] = ()) -> t
 
 def payload_failure_report(payloads: DataFrame) -> DataFrame:
     """Requests, candle elements and short elements per outcome."""
-    parsed = _parsed(payloads).withColumn("_outcome", outcome())
+    parsed = with_outcome(payloads)
     candles = F.col("_candles")
     ok = F.col("_outcome") == "ok"
     n = F.when(ok, F.size(candles)).otherwise(F.lit(0))
