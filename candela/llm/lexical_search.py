@@ -35,7 +35,10 @@ NO_ID = np.iinfo(np.int64).max
 
 COUNTS = "term long, n long"
 FOUND = "item_id long, version long, doc_id long, score long"
-BITS_BELOW = np.array([[bin(mask & ((1 << quarter) - 1)).count("1") for quarter in range(4)] for mask in range(16)], np.int32)
+# Ranges of up to 2**FINE_LEVEL documents are opened down to single ones in one step.
+FINE_LEVEL = 9
+# A quarter's place among the filled ones, by 4 * their bits + quarter; -1 where it is empty.
+CHILD = np.array([bin(i >> 2 & ((1 << i % 4) - 1)).count("1") if i >> 2 + i % 4 & 1 else -1 for i in range(64)])
 
 
 @dataclass
@@ -142,8 +145,8 @@ class ImpactGrid:
         self.depth = max(int(columns - 1).bit_length(), 1)
         code = (_spread(row) << 1) | _spread(column)
         order = np.argsort(code)
-        code, peak = code[order], impact[order]
-        self.peaks, self.quarters, self.first = [peak], [None], [None]
+        code = code[order]
+        self.peaks, self.quarters, self.first = [impact[order]], [None], [None]
         for _ in range(self.depth):
             start = np.flatnonzero(np.append(True, code[1:] >> 2 != code[:-1] >> 2))
             self.quarters.append(np.bitwise_or.reduceat(1 << (code & 3), start).astype(np.uint8))
@@ -153,30 +156,42 @@ class ImpactGrid:
         # The squares of the top level lie in one column, one below the other.
         self.top = code
 
-    def ranked(self, rows: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+    def _open(self, level: int, below: int, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The filled cells of ``rows`` at the level ``below``: part of the range, place in ``rows``, cell."""
+        part, word = np.zeros(len(cells), np.int64), np.arange(len(cells))
+        for opened in range(level, below, -1):
+            quarter = 4 * self.quarters[opened][cells].astype(np.int64) + 2 * (rows[word] >> (opened - 1) & 1)
+            child = CHILD[np.concatenate([quarter, quarter + 1])]
+            held = child >= 0
+            cells = (np.tile(self.first[opened][cells], 2) + child)[held]
+            part, word = np.concatenate([2 * part, 2 * part + 1])[held], np.tile(word, 2)[held]
+        return part, word, cells
+
+    def ranked(self, rows: np.ndarray, weights: np.ndarray, k: int) -> Iterator[tuple[int, int, bool]]:
         """Ranges of documents in the order they are opened: highest score, first column, whether it is one document.
 
         Scores never rise, and equal ones come by column, so nothing after a step
-        ranks before it.  A single document's score is exact.
+        ranks before it.  A single document's score is exact.  ``k`` documents at
+        least are found, if as many have a score.
         """
-        top = np.searchsorted(self.top, _spread(rows >> self.depth) << 1)
-        held = self.top[np.minimum(top, len(self.top) - 1)] == _spread(rows >> self.depth) << 1
-        node, rows, weights = top[held], rows[held], weights[held]
-        queue = [(-int((weights * self.peaks[-1][node]).sum()), 0, self.depth, node, rows, weights)] if len(node) else []
+        sought = _spread(rows >> self.depth) << 1
+        top = np.minimum(np.searchsorted(self.top, sought), len(self.top) - 1)
+        held = self.top[top] == sought
+        top, rows, weights = top[held], rows[held], weights[held]
+        queue = [(-int(self.peaks[-1][top] @ weights), 0, self.depth, top, rows, weights)] if len(top) else []
         while queue:
-            bound, column, level, node, rows, weights = heapq.heappop(queue)
+            bound, column, level, cells, rows, weights = heapq.heappop(queue)
             yield -bound, column, level == 0
             if level:
-                quarters, first = self.quarters[level][node], self.first[level][node]
-                upper = rows >> (level - 1) & 1
-                for side in (0, 1):
-                    quarter = 2 * upper + side
-                    held = (quarters >> quarter & 1).astype(bool)
-                    if held.any():
-                        child = (first + BITS_BELOW[quarters, quarter])[held]
-                        score = int(weights[held] @ self.peaks[level - 1][child])
-                        place = column + (side << (level - 1))
-                        heapq.heappush(queue, (-score, place, level - 1, child, rows[held], weights[held]))
+                below = 0 if level <= FINE_LEVEL else level - 1
+                part, word, cells = self._open(level, below, cells, rows)
+                scores = np.zeros(1 << (level - below), np.int64)
+                np.add.at(scores, part, weights[word] * self.peaks[below][cells])
+                for i in np.argsort(-scores, kind="stable")[: k if below == 0 else 2].tolist():
+                    if scores[i]:
+                        held = word[:0] if below == 0 else np.flatnonzero(part == i)
+                        entry = cells[held], rows[word[held]], weights[word[held]]
+                        heapq.heappush(queue, (-int(scores[i]), column + (i << below), below, *entry))
 
 
 def _grids(items: Items, weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ImpactGrid]]:
@@ -214,7 +229,7 @@ def _search(items: Items, weights: Weights, k: int) -> Callable:
             for i, (rows, weight) in enumerate(asked):
                 telling = weight > 0
                 found, known = [], best[i]
-                for score, column, exact in grid.ranked(rows[telling], weight[telling]):
+                for score, column, exact in grid.ranked(rows[telling], weight[telling], k):
                     rank = (-score, int(ids[column]))
                     if len(found) == k or len(known) == k and rank > known[-1]:
                         break
