@@ -1,14 +1,15 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Documents are dealt out by their most telling word, the one with the highest
-BM25 weight, so those on one subject meet in a shard.  Each shard has an
-inverted index.  A seed document opens a sequence; the index returns the unused
-documents that match it best, and they fill the window in that order.  What does
-not fit opens the next sequence.  The tokens left at the end of a shard form
+Documents are dealt out by their field, the most telling of the words that many
+documents share, and within it by subject, the most telling word of a smaller
+group.  So those that have most to do with each other meet in a shard.  Each shard
+has an inverted index.  A seed document opens a sequence; the index returns the
+unused documents that match it best, and they fill the window in that order.  What
+does not fit opens the next sequence.  The tokens left at the end of a shard form
 sequences whose lengths are powers of two, which need no padding.
 
-Word statistics cover the whole corpus.  A word that very many documents share
-is split over as many groups as its count asks for.
+Word statistics cover the whole corpus.  Fields and subjects that very many
+documents share are split over as many groups as their count asks for.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.staging import text_version
-from candela.llm.textbytes import chunks, token_hashes
+from candela.llm.textbytes import chunks, mixed, token_hashes
 from candela.llm.tokens import word_tokenizer
 from candela.sources.tables import read_table
 
@@ -33,15 +34,21 @@ TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
 END_OF_TEXT = 1
 BUCKET_BITS = 18
-# Words in this share of a shard's documents are scored for all seeds at once.
-COMMON_SHARE = 0.1
+# Words in this share of a shard's documents are scored by a matrix product.
+COMMON_SHARE = 0.03
+# A field's word is held by this share of all documents, a subject's by this many.
+FIELD_SHARE, SUBJECT_DOCS = 0.08, 64
+# Pairs of documents that are scored at once.
+PAIRS = 1 << 20
+# Best neighbours that are sorted out before all others.
+NEXT_FEW = 8
 SHARD_DOCS = 2000
 SHARD_BYTES = 8 << 20
 GROUP_DOCS = 1000
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 COUNTS = "bucket int, n long, words long"
-DEALT = "subject long, doc_id long, version long, text string"
+DEALT = "field long, subject long, doc_id long, version long, text string"
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, version long"
@@ -73,7 +80,7 @@ class Bm25:
     """Word weights from corpus-wide document counts, one per bucket."""
 
     def __init__(self, doc_counts: np.ndarray, n_docs: int, n_words: int):
-        self.doc_counts = doc_counts
+        self.n_docs, self.doc_counts = n_docs, doc_counts
         self.rarity = np.log(1 + (n_docs - doc_counts + 0.5) / (doc_counts + 0.5)).astype(np.float32)
         self.mean_length = max(n_words / max(n_docs, 1), 1)
 
@@ -91,24 +98,34 @@ def corpus_weights(docs: DataFrame) -> Bm25:
     return Bm25(held, docs.count(), int(counts["words"].to_numpy().sum()))
 
 
+def _most_telling(text: np.ndarray, bucket: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """The bucket of the highest weight above 0 of each of ``n`` texts, or -1."""
+    order = np.lexsort((weight, text))
+    order = order[weight[order] > 0]
+    found = np.full(n, -1, np.int64)
+    found[text[order]] = bucket[order]
+    return found
+
+
 def _deal(bm25: Bm25):
-    """Attach to each document its most telling shared word, split by id where crowded."""
+    """Attach to each document its group: a part of its field that holds whole subjects, but for crowded ones."""
+
+    def groups(bucket: np.ndarray) -> np.ndarray:
+        return np.where(bucket < 0, 1 << 16, 1 + bm25.doc_counts[bucket] // GROUP_DOCS).astype(np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            subject = np.full(batch.num_rows, -1, np.int64)
-            spread = batch.column(1).to_numpy().view(np.uint64)
+            field, subject = np.full((2, batch.num_rows), -1, np.int64)
+            spread = mixed(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
             for row, data, offsets in chunks(batch.column(2)):
+                n = len(offsets) - 1
                 text, bucket, count = _terms(data, offsets)
-                weight = bm25.weights(text, bucket, count, len(offsets) - 1)
-                weight[bm25.doc_counts[bucket] < 2] = 0
-                order = np.lexsort((weight, text))
-                last = np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True)) if len(text) else order
-                subject[row + text[order][last]] = bucket[order][last]
-            groups = (1 + bm25.doc_counts[subject] // GROUP_DOCS).astype(np.uint64)
-            groups[subject < 0] = 1 << 16
-            key = subject * (1 << 32) + (spread % groups).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], names=["subject", "doc_id", "version", "text"])
+                weight, held = bm25.weights(text, bucket, count, n), bm25.doc_counts[bucket]
+                for chosen, least in ((field, FIELD_SHARE * bm25.n_docs), (subject, SUBJECT_DOCS)):
+                    chosen[row : row + n] = _most_telling(text, bucket, weight * (held >= least), n)
+            part = mixed(subject.view(np.uint64) + (spread % groups(subject) << np.uint64(BUCKET_BITS))) % groups(field)
+            key = field * (1 << 32) + part.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(subject), *batch.columns], names=[c.split()[0] for c in DEALT.split(", ")])
 
     return deal
 
@@ -125,18 +142,24 @@ class ShardIndex:
         # A word that one text of the shard holds finds no other.
         holders = np.bincount(bucket, minlength=1 << BUCKET_BITS)
         common = holders >= max(2, n * COMMON_SHARE)
-        self.common_scores = self._scores(text, bucket, weight, common, n)
+        self.scores = self._common_scores(text, bucket, weight, common, n)
         rarer = (holders[bucket] > 1) & ~common[bucket]
-        text, bucket, weight = text[rarer], bucket[rarer], weight[rarer]
-        self.of_text = np.searchsorted(text, np.arange(n + 1))
-        self.query = bucket
-        order = np.argsort(bucket, kind="stable")
-        self.text, self.weight = text[order], weight[order]
-        self.starts = np.searchsorted(bucket[order], np.arange((1 << BUCKET_BITS) + 1))
+        order = np.flatnonzero(rarer)[np.argsort(bucket[rarer], kind="stable")]
+        text, bucket, weight = text[order], bucket[order], weight[order].astype(np.float32)
+        # Every text that holds a word is a seed for all that hold it.
+        others = holders[bucket]
+        first, ends = np.searchsorted(bucket, bucket), np.cumsum(others)
+        scores, cut = self.scores.reshape(-1), 0
+        while cut < len(text):
+            done = ends[cut] - others[cut]
+            end = max(cut + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+            place = np.arange(done, ends[end - 1]) + np.repeat((first - ends + others)[cut:end], others[cut:end])
+            np.add.at(scores, np.repeat(text[cut:end] * n, others[cut:end]) + text[place], weight[place])
+            cut = end
 
     @staticmethod
-    def _scores(text: np.ndarray, bucket: np.ndarray, weight: np.ndarray, common: np.ndarray, n: int) -> np.ndarray:
-        """Scores of all texts for all seeds by the words marked in ``common``, as one matrix product."""
+    def _common_scores(text: np.ndarray, bucket: np.ndarray, weight: np.ndarray, common: np.ndarray, n: int) -> np.ndarray:
+        """Scores of all texts (columns) for all seeds by the words marked in ``common``."""
         column = np.cumsum(common) - 1
         chosen = common[bucket]
         at = text[chosen], column[bucket[chosen]]
@@ -144,16 +167,16 @@ class ShardIndex:
         weights[at] = weight[chosen]
         return (weights > 0).astype(np.float32) @ weights.T
 
-    def neighbours(self, seed: int) -> np.ndarray:
+    def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share a word with ``seed``, best first by all shared words."""
-        score = self.common_scores[seed].astype(np.float64)
-        words = self.query[self.of_text[seed] : self.of_text[seed + 1]]
-        if len(words):
-            held = [slice(a, b) for a, b in zip(self.starts[words].tolist(), self.starts[words + 1].tolist())]
-            text = np.concatenate([self.text[h] for h in held])
-            score += np.bincount(text, np.concatenate([self.weight[h] for h in held]), len(score))
-        found = np.flatnonzero(score * self.unused)
-        return found[np.argsort(-score[found], kind="stable")]
+        score = self.scores[seed] * self.unused
+        if len(score) > NEXT_FEW:
+            few = np.argpartition(-score, NEXT_FEW)[:NEXT_FEW]
+            few = few[np.lexsort((few, -score[few]))]
+            yield from few[score[few] > 0].tolist()
+            score[few] = 0
+        found = np.flatnonzero(score)
+        yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
     def take(self, text: int) -> int:
         self.unused[text] = False
@@ -177,7 +200,7 @@ def reading_order(index: ShardIndex, lengths: list[int], window: int) -> Iterato
         filled += lengths[seed]
         while filled % window:
             room = window - filled % window
-            for text in index.neighbours(seed).tolist():
+            for text in index.neighbours(seed):
                 yield index.take(text)
                 filled += lengths[text]
                 room -= lengths[text]
@@ -196,17 +219,17 @@ def cut_lengths(total: int, window: int) -> list[int]:
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Runs of documents bounded in number and, but for single documents, in bytes."""
-    held, size = [], 0
+    held, size, rows = [], 0, 0
     for batch in batches:
-        sizes = pc.binary_length(batch.column(3)).to_pylist()
+        sizes = pc.binary_length(batch.column(2)).to_pylist()
         start = 0
         for i, n in enumerate(sizes):
-            if size and (size + n > SHARD_BYTES or sum(b.num_rows for b in held) + i - start >= SHARD_DOCS):
+            if rows and (size + n > SHARD_BYTES or rows == SHARD_DOCS):
                 yield pa.Table.from_batches([*held, batch.slice(start, i - start)]).combine_chunks()
-                held, size, start = [], 0, i
-            size += n
+                held, size, rows, start = [], 0, 0, i
+            size, rows = size + n, rows + 1
         held.append(batch.slice(start))
-    if sum(b.num_rows for b in held):
+    if rows:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
@@ -250,9 +273,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
     rows = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     return (
         rows.mapInArrow(_deal(bm25), DEALT)
-        .repartition("subject")
-        .sortWithinPartitions("subject", "doc_id", "version")
-        .select("doc_id", "version", "subject", "text")
+        .repartition("field")
+        .sortWithinPartitions("field", "subject", "doc_id", "version")
+        .select("doc_id", "version", "text")
         .mapInArrow(_pack(bm25, tokenizer_path, window), PIECES)
     )
 

@@ -160,4 +160,38 @@ def test_all_shared_words_find_neighbours():
     bm25 = packing.Bm25(np.bincount(bucket, minlength=1 << packing.BUCKET_BITS), len(texts), int(count.sum()))
     index = packing.ShardIndex(texts, bm25)
     index.take(0)
-    assert index.neighbours(0).tolist() == [3, 2]
+    assert list(index.neighbours(0)) == [3, 2]
+
+
+@pytest.mark.parametrize("common_share", [0.03, 0.5])
+def test_neighbours_come_by_score(monkeypatch, common_share):
+    monkeypatch.setattr(packing, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(packing, "PAIRS", 300)
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.4, rng.integers(0, 60)) if i < 500) for _ in range(120)]
+    held = collections.Counter(w for text in texts for w in set(text.split()))
+    mean = sum(len(text.split()) for text in texts) / len(texts)
+
+    def score(seed, other):
+        words, total = collections.Counter(texts[other].split()), 0.0
+        for w in set(texts[seed].split()) & words.keys():
+            rarity = np.log(1 + (len(texts) - held[w] + 0.5) / (held[w] + 0.5))
+            total += rarity * words[w] * 2.2 / (words[w] + 1.2 * (0.25 + 0.75 * sum(words.values()) / mean))
+        return total
+
+    column = pa.array(texts)
+    _, data, offsets = next(packing.chunks(column))
+    _, bucket, count = packing._terms(data, offsets)
+    index = packing.ShardIndex(column, packing.Bm25(np.bincount(bucket, minlength=1 << packing.BUCKET_BITS), len(texts), int(count.sum())))
+    for seed in range(0, 120, 7):
+        index.take(seed)
+        scores = [score(seed, other) for other in index.neighbours(seed)]
+        assert np.allclose(scores, sorted(scores, reverse=True), atol=1e-3)
+        assert len(scores) == sum(score(seed, other) > 0 for other in range(120) if index.unused[other])
+
+
+def test_many_empty_texts_are_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text").coalesce(1)
+    pieces = packing.pack(docs, path)
+    assert pieces.selectExpr("count(*)", "count(DISTINCT doc_id)", "sum(length)").first()[:] == (50_000, 50_000, 50_000)
