@@ -26,7 +26,9 @@ from candela.sources.tables import read_table
 
 MIN_PAGES = 5
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Attributes as browsers read them: a quote opens a value only behind an equals sign.
+ATTRIBUTES = r"""(?:[\s/]++|=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+)*+"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES}=*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 NAMING = frozenset(("class", "id", "role"))
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
@@ -43,6 +45,8 @@ FURNITURE = frozenset(
     "disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Words that only say what part of a page a name is for, as in "site-footer" or "comment-list".
+PARTS_OF_PAGES = frozenset("area bar block body bottom box container content entry global group inner item items left list main outer page panel right section site thread top wrap wrapper".split())
 # Elements that hold or head the text, whatever they are named.
 NEVER_FURNITURE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 # An opening tag on the left closes an open element on the right.
@@ -64,9 +68,14 @@ class Element:
     subtree: int = 0
 
 
+def _is_furniture(name: str) -> bool:
+    words = {word for word in re.split("[-_]+", name) if word} - PARTS_OF_PAGES
+    return bool(words) and words <= FURNITURE
+
+
 def _names_furniture(attributes: str) -> bool:
     named = [a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in NAMING]
-    return not FURNITURE.isdisjoint(" ".join(named).lower().split())
+    return any(map(_is_furniture, " ".join(named).lower().split()))
 
 
 def parse(page: str) -> Element:
@@ -103,17 +112,20 @@ def hash_subtrees(element: Element) -> list[int]:
     """Hash every subtree that holds text, in the tree itself; returns the hashes of containers.
 
     Furniture is passed over, as it goes anyway and can differ from page to page.
+    What stands inside a marked article is text, even if it recurs.
     """
     hashes: list[int] = []
-    order, open_elements = [], [element]
+    order, open_elements = [], [(element, False)]
     while open_elements:
         order.append(open_elements.pop())
-        open_elements += [p for p in order[-1].parts if isinstance(p, Element) and not (p.furniture or p.tag in DROPPED)]
-    for each in reversed(order):
+        each, marked = order[-1]
+        marked = marked or each.tag in MARKS
+        open_elements += [(p, marked) for p in each.parts if isinstance(p, Element) and not (p.furniture or p.tag in DROPPED)]
+    for each, marked in reversed(order):
         inside = [part.strip() if isinstance(part, str) else part.subtree and str(part.subtree) for part in each.parts]
         if inside := [part for part in inside if part]:
             each.subtree = xxhash.xxh3_64_intdigest("\0".join([each.tag, *inside])) - (1 << 63) or 1
-            if each.tag in CONTAINERS:
+            if each.tag in CONTAINERS and not marked:
                 hashes.append(each.subtree)
     return hashes
 
@@ -126,7 +138,7 @@ def main_text(root: Element, template: frozenset[int]) -> str:
         part, marked = queue.pop()
         if isinstance(part, str):
             pieces.append(html.unescape(part))
-        elif not (part.furniture or part.subtree in template or part.tag in DROPPED or (part.tag == "header" and not marked)):
+        elif not (part.furniture or part.tag in DROPPED or not marked and (part.subtree in template or part.tag == "header")):
             marked = marked or part.tag in MARKS
             edge = [] if part.tag in INLINE else [" "]
             queue += [(each, marked) for each in (*edge, *reversed(part.parts), *edge)]
