@@ -5,7 +5,8 @@ The tree is fitted on a bounded sample: k-means splits each node into
 leaf.  A query walks the tree best bin first: a priority queue holds the open
 branches by similarity, and leaves are visited in the order they come up.  How
 many are visited is calibrated: sampled queries are searched exactly, and the
-number is widened until the leaves hold enough of their true neighbours.
+number is widened until the leaves hold enough of their true neighbours.  A query
+whose leaves hold too few vectors goes on until they hold as many as it wants.
 
 Leaves are compared with their queries in blocks, so a leaf that a common vector
 fills is shared by many tasks.  Each block returns a query's best few only.
@@ -85,10 +86,10 @@ def assign(root: Node, vectors: np.ndarray) -> np.ndarray:
     return found
 
 
-def visit_order(root: Node, query: np.ndarray, limit: int) -> list[int]:
-    """The first ``limit`` leaves of a best-bin-first walk."""
-    queue, order, ticket = [(-1.0, 0, root)], [], 0
-    while queue and len(order) < limit:
+def visit_order(root: Node, query: np.ndarray, limit: int, sizes: np.ndarray, least: int) -> list[int]:
+    """The first ``limit`` leaves of a best-bin-first walk, and more until they hold ``least`` vectors."""
+    queue, order, ticket, held = [(-1.0, 0, root)], [], 0, 0
+    while queue and (len(order) < limit or held < least):
         node = heapq.heappop(queue)[2]
         while node.children is not None:
             near = node.centres @ query
@@ -99,6 +100,7 @@ def visit_order(root: Node, query: np.ndarray, limit: int) -> list[int]:
                     heapq.heappush(queue, (-float(near[i]), ticket, child))
             node = node.children[best]
         order.append(node.leaf)
+        held += sizes[node.leaf]
     return order
 
 
@@ -117,11 +119,11 @@ def _place(root: Node):
     return place
 
 
-def _visit(root: Node, limit: int):
+def _visit(root: Node, limit: int, sizes: np.ndarray, least: int):
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                orders = [visit_order(root, query, limit) for query in _unit(_matrix(batch.column(1)))]
+                orders = [visit_order(root, query, limit, sizes, least) for query in _unit(_matrix(batch.column(1)))]
                 row = np.repeat(np.arange(batch.num_rows), [len(o) for o in orders])
                 place = np.concatenate([np.arange(len(o), dtype=np.int32) for o in orders])
                 columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))]
@@ -187,16 +189,21 @@ def nearest_neighbours(vectors: DataFrame, k: int = 5, every: int = 50, recall:
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).toArrow()
     root, leaves = build_tree(_unit(_matrix(sample["vector"])))
     placed = staged(rows.mapInArrow(_place(root), LEAVES), "vectors-by-leaf")
-    blocks = placed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = placed.groupBy("leaf").count().select("leaf", "count", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = staged(blocks, "leaf-blocks")
+    sizes = np.zeros(leaves, np.int64)
+    # One row per leaf; the fitted sample bounds their number.
+    for row in blocks.collect():
+        sizes[row["leaf"]] = row["count"]
+    blocks = blocks.drop("count")
     queries = placed.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), "vector")
     tried = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES)
-    visits = staged(tried.mapInArrow(_visit(root, leaves), VISITS), "calibration-visits")
+    visits = staged(tried.mapInArrow(_visit(root, leaves, sizes, k + 1), VISITS), "calibration-visits")
     exact = _search(visits.drop("place"), placed, blocks, k).select("query_id", "vec_id")
     places = exact.join(placed.select("vec_id", "leaf"), "vec_id").join(visits.select("query_id", "leaf", "place"), ["query_id", "leaf"])
     needed = np.sort(places.select("place").toArrow()["place"].to_numpy())
     limit = int(needed[min(int(np.ceil(recall * len(needed))), len(needed)) - 1]) + 1 if len(needed) else 1
-    chosen = queries.mapInArrow(_visit(root, limit), VISITS).drop("place")
+    chosen = queries.mapInArrow(_visit(root, limit, sizes, k + 1), VISITS).drop("place")
     return _search(chosen, placed, blocks, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -87,3 +87,38 @@ def test_templates_of_one_section_and_copied_articles(spark):
     rows += [(i, f"https://c.example.com/{i}", f"<div class=ad>Ad {i}</div><div><p>Copied article</p></div>") for i in range(50, 56)]
     found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Text {i}" if i < 40 else "Copied article" for i, _, _ in rows}
+
+
+def test_stray_quotes_stay_inside_their_tag():
+    assert _text('<p title="5" tall">Text</p><p class=x"y>more</p><a href="a>b" >link</a><p id="open>end') == "Text more link end"
+    assert _text("<p a = 'x > y'>1 < 2 &lt;p&gt;</p><br/><img alt=>after") == "1 < 2 <p> after"
+
+
+def test_compound_names_of_page_parts():
+    page = (
+        '<div class="comment-list"><p>Nice!</p></div><footer>f</footer><div class="site-footer">Imprint</div>'
+        '<div class="comments-open has-sidebar">Text</div><div id="main-content">More</div><div class="share_bar">Share</div>'
+    )
+    assert _text(page) == "Text More"
+
+
+def test_recurring_lists_inside_articles_stay(spark):
+    # Made-up site: a poll's answers recur in its articles, a box of links outside them.
+    answers, box = "<ul><li>Yes<li>No</ul>", "<div><ul><li>Other site</ul></div>"
+    rows = [(i, f"https://d.example.com/{i}", f"{box}<article><p>Question {i}</p>{answers}</article>") for i in range(9)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Question {i} Yes No" for i in range(9)}
+    assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_far_off_groups_get_all_neighbours(spark):
+    # A group of four far from all others needs neighbours from further leaves.
+    rng = np.random.default_rng(1)
+    vectors = np.concatenate([rng.normal(size=(840, 8)) * 0.1 + 1, rng.normal(size=(4, 8)) * 0.01 - 1])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors[::-1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = ann.nearest_neighbours(table, every=1).groupBy("query_id").count().collect()
+    assert len(found) == 844 and {r["count"] for r in found} == {5}
+    few = {r["rank"] for r in ann.nearest_neighbours(table.where("vec_id < 3"), every=1).collect()}
+    assert few == {1, 2}
+    assert ann.nearest_neighbours(table.limit(0)).count() == 0
