@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import approx, bars, cross_section, daily, forecast, intraday, momentum, quality, recursive
-from candela.operators import sources_compared, universe, versions
+from candela.operators import approx, as_of, bars, cross_section, daily, forecast, futures, intraday, momentum, quality
+from candela.operators import recursive, sources_compared, total_return, universe, versions
 from candela.sources import answers
 from candela.sources import feed as feed_src
 from candela.sources.fetch import HttpTransport
@@ -25,7 +25,7 @@ from candela.sources import members as members_src
 from candela.sources import payloads as payloads_src
 from candela.sources.requests import plan_candle_requests as plan_requests
 from candela.sources.tables import read_table
-from candela.plans import etl_run, incremental, restatement, service_run, storage, views
+from candela.plans import etl_run, incremental, restatement, service_run, sql_indicators, storage, views
 from candela.streaming import feed_stream
 
 # Default parameters of the batch run: the request window and universe size.
@@ -723,3 +723,32 @@ def volatility_forecast(spark: SparkSession, data_dir: str, location: str | None
     forecasts = model.forecast(features.where(F.col("timestamp") >= F.lit(start)))
     forecast.forecast_errors(forecasts, model.mean_vol).write.mode("overwrite").parquet(f"{base}/errors")
     return forecasts.select("instrument_key", "timestamp", "past_vol", "forecast_vol", "actual_vol")
+
+
+# ---------------------------------------------------------------- market, dividends, futures and SQL indicators
+
+
+def market_price_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market ETF's latest price known when each delivery arrived."""
+    return as_of.price_at_delivery(raw_feed(spark, data_dir), MARKET_ETF_KEY)
+
+
+def total_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily total returns of every member with dividends reinvested, and the prices paid before later splits."""
+    return total_return.total_return_history(member_candles(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+
+
+def futures_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium or discount of every stock future against its stock, day by day."""
+    instruments, _ = instruments_src.load_instrument_master(raw_instruments(spark, data_dir))
+    return futures.futures_basis(instruments, day_candles(spark, data_dir))
+
+
+def volume_weighted_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars with the average price weighted by volume, next to the plain mean."""
+    return bars.volume_weighted_weekly_bars(member_candles(spark, data_dir))
+
+
+def sql_stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All members by trend and strength, screened in SQL with parameterised indicators."""
+    return sql_indicators.stock_screen(spark, _stored(spark, member_candles(spark, data_dir), "screened-candles"))

@@ -111,6 +111,30 @@ def weekly_bars(enriched: DataFrame, open_close: str = "chronological") -> DataF
     return period_bars(enriched, "week", open_close)
 
 
+def volume_weighted_weekly_bars(enriched: DataFrame) -> DataFrame:
+    """Weekly bars with their volume and the average price weighted by it, next to the plain mean of closes.
+
+    The weighted mean is exact: it is computed in whole cents of decimals.  Candles
+    without a close or a volume above 0 take no part in it.
+    """
+    close, volume = F.col("close").try_cast("decimal(18,4)"), F.col("volume").try_cast("decimal(18,2)")
+    traded = F.col("close").isNotNull() & (F.col("volume") > 0)
+    value, weight = F.sum(F.when(traded, close * volume)), F.sum(F.when(traded, volume))
+    volumes = enriched.groupBy(*BAR_KEYS, period_start_of("timestamp", "week").alias("period_start")).agg(
+        F.sum("volume").alias("weekly_volume"), value.alias("value"), weight.alias("weight")
+    )
+    keys = [*BAR_KEYS, "period_start"]
+    plain = weekly_bars(enriched)
+    same = [plain[k].eqNullSafe(volumes[k]) for k in keys]
+    cents = F.expr("try_divide(200 * value + weight, 1) div nullif(2 * weight, 0)")
+    return plain.join(volumes, same).select(
+        *[plain[k] for k in [*BAR_KEYS, "week_of_year"]],
+        *[f"weekly_{x}" for x in ("open", "high", "low", "close", "volume", "avg_price")],
+        (cents / 100).cast("double").alias("weekly_vwap"),
+        plain["period_start"],
+    )
+
+
 def monthly_bars(enriched: DataFrame, open_close: str = "chronological") -> DataFrame:
     return period_bars(enriched, "month", open_close)
 

@@ -1,6 +1,7 @@
-"""DuckDB restatements of the candle-service queries, the version history and the momentum backtest."""
+"""DuckDB restatements of the candle-service queries, the version history, the backtest and the market reports."""
 
 from candela.functions.duckdb_text import isin_sql, number_sql, ts_sql
+from candela.operators.bars_sql import WEEKLY_SUMMARY_SQL
 from candela.operators.daily_sql import DAILY_SUMMARY_SQL
 from candela.operators.universe_sql import ENRICHED_HISTORY_SQL, SELECT_UNIVERSE_SQL
 from candela.sources.feed_sql import CAST_FEED_CANDLES_SQL, DAY_CANDLES_SQL
@@ -111,3 +112,60 @@ SELECT s.month, coalesce(candidates, 0) AS candidates, coalesce(held, 0) AS held
        1000 * product(1 + coalesce(return_pct, 0) / 100) OVER (ORDER BY s.month) AS level
 FROM s LEFT JOIN m USING (month)
 """
+
+# Every delivery against every earlier market price.
+MARKET_PRICE_AT_DELIVERY_SQL = f"""
+WITH d AS (SELECT DISTINCT batch_id, received_at FROM candle_feed),
+p AS (SELECT DISTINCT timestamp, close, received_at, batch_id FROM ({CAST_FEED_CANDLES_SQL}) t
+      WHERE instrument_key = 'NSE_EQ|INQZZ0000019' AND interval = '1minute' AND timestamp IS NOT NULL AND close > 0),
+best AS (SELECT d.batch_id, d.received_at, max((p.timestamp, p.received_at, p.batch_id, p.close)) AS b
+         FROM d JOIN p ON p.received_at <= d.received_at GROUP BY ALL)
+SELECT d.batch_id, d.received_at, b[1] AS market_time, b[4] AS market_close, b[2] AS known_since
+FROM d LEFT JOIN best USING (batch_id, received_at)
+"""
+
+TOTAL_RETURN_HISTORY_SQL = f"""
+WITH a AS (SELECT trim(isin_code) AS isin, ex_date, action, status,
+                  CASE WHEN ratio > 0 AND isfinite(ratio) THEN ratio END AS ratio, CASE WHEN amount > 0 AND isfinite(amount) THEN amount END AS amount
+           FROM corporate_actions
+           QUALIFY row_number() OVER (PARTITION BY trim(isin_code), ex_date, action ORDER BY announced_at DESC, notice_id DESC) = 1),
+v AS (SELECT * FROM a WHERE status IS DISTINCT FROM 'cancelled'),
+paid AS (SELECT isin, ex_date, amount / coalesce((SELECT product(ratio) FROM v r WHERE r.isin = v.isin AND r.ex_date > v.ex_date), 1) AS amount
+         FROM v WHERE amount IS NOT NULL),
+c AS (SELECT *, CAST(timestamp AS DATE) AS day, lag(close) OVER s AS before, CAST(lag(timestamp) OVER s AS DATE) AS day_before
+      FROM ({ENRICHED_HISTORY_SQL}) e WHERE close > 0 WINDOW s AS (PARTITION BY instrument_key ORDER BY timestamp)),
+r AS (SELECT *, coalesce((SELECT sum(amount) FROM paid p WHERE p.isin = c.ISIN_code AND p.ex_date > c.day_before AND p.ex_date <= c.day), 0) AS dividend,
+             coalesce((SELECT product(ratio) FROM v WHERE v.isin = c.ISIN_code AND v.ex_date > c.day), 1) AS shares FROM c)
+SELECT instrument_key, ISIN_code, timestamp, close, close * shares AS traded_close, dividend,
+       ((close + dividend) / before - 1) * 100 AS total_return_pct,
+       1000 * product(coalesce((close + dividend) / before, 1)) OVER (PARTITION BY instrument_key ORDER BY timestamp) AS level
+FROM r
+"""
+
+FUTURES_BASIS_SQL = f"""
+WITH i AS (SELECT instrument_key, trim(name) AS name, trim(tradingsymbol) AS symbol, instrument_type,
+                  CASE WHEN regexp_full_match(expiry, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(expiry AS DATE) END AS expiry
+           FROM instrument_master WHERE strpos(instrument_key, '|') > 0),
+s AS (SELECT f.instrument_key, f.expiry, min(e.instrument_key) AS stock_key
+      FROM i f JOIN i e ON starts_with(e.instrument_key, 'NSE_EQ|') AND e.name = f.name AND e.symbol = left(f.symbol, greatest(length(f.symbol) - 8, 0))
+      WHERE f.instrument_type = 'FUTSTK' AND f.expiry IS NOT NULL GROUP BY ALL HAVING count(*) = 1),
+d AS (SELECT * FROM ({DAY_CANDLES_SQL}) x WHERE close > 0),
+b AS (SELECT s.*, f.timestamp, CAST(s.expiry - CAST(f.timestamp AS DATE) AS INTEGER) AS days_to_expiry, f.close AS future_close, e.close AS stock_close,
+             (f.close / e.close - 1) * 100 AS basis_pct
+      FROM s JOIN d f ON f.instrument_key = s.instrument_key JOIN d e ON e.instrument_key = s.stock_key AND e.timestamp = f.timestamp)
+SELECT instrument_key, stock_key, timestamp, expiry, days_to_expiry, future_close, stock_close, basis_pct,
+       CASE WHEN days_to_expiry >= 1 THEN basis_pct * 365 / days_to_expiry END AS yearly_pct
+FROM b
+"""
+
+VOLUME_WEIGHTED_WEEKLY_BARS_SQL = f"""
+WITH v AS (SELECT ISIN_code, company_name, industry, CAST(date_trunc('week', CAST(timestamp AS DATE)) AS DATE) AS period_start,
+                  sum(volume) AS weekly_volume,
+                  sum(CAST(round(close * 10000) AS HUGEINT) * CAST(round(volume * 100) AS HUGEINT)) FILTER (WHERE close IS NOT NULL AND volume > 0) AS pv,
+                  sum(CAST(round(volume * 100) AS HUGEINT)) FILTER (WHERE close IS NOT NULL AND volume > 0) AS w
+           FROM ({ENRICHED_HISTORY_SQL}) e GROUP BY ALL)
+SELECT b.ISIN_code, b.company_name, b.industry, week_of_year, weekly_open, weekly_high, weekly_low, weekly_close, weekly_volume, weekly_avg_price,
+       CAST((2 * pv + 100 * w) // (200 * w) AS DOUBLE) / 100 AS weekly_vwap, b.period_start
+FROM ({WEEKLY_SUMMARY_SQL}) b JOIN v ON v.ISIN_code = b.ISIN_code AND v.company_name IS NOT DISTINCT FROM b.company_name
+     AND v.industry IS NOT DISTINCT FROM b.industry AND v.period_start = b.period_start
+"""

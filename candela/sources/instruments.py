@@ -29,8 +29,8 @@ INSTRUMENT_COLUMNS = [
 
 INSTRUMENT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in INSTRUMENT_COLUMNS])
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def read_instruments_csv(spark: SparkSession, path: str, strict_header: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ["candle_feed", "candle_payloads", "index_members", "instrument_master"]
+RAW_TABLES = ["candle_feed", "candle_payloads", "corporate_actions", "index_members", "instrument_master"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
