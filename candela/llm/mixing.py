@@ -85,8 +85,8 @@ def leaf_budgets(
     return level.select(F.col("path").alias("leaf"), "budget")
 
 
-def _order(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("full_epochs"), F.col("doc_id"))
+def _order(seed: int, full_epochs: str = "full_epochs") -> Column:
+    return F.xxhash64(F.lit(seed), F.col(full_epochs), F.col("doc_id"))
 
 
 def mixture_plan(
@@ -101,7 +101,8 @@ def mixture_plan(
 
     ``docs`` has doc_id, text and the level columns.  Tokens are runs of
     characters other than white space.  ``budget`` defaults to the tokens there are.  Null
-    level values form a leaf of their own, named by the empty string.
+    level values form a leaf of their own, named by the empty string.  A leaf without
+    any tokens is read once.
     """
     sizes = staged(
         docs.select("doc_id", *levels, F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"))
@@ -114,7 +115,7 @@ def mixture_plan(
         .groupBy("leaf")
         .agg(F.sum("tokens").alias("tokens"))
         .join(leaf_budgets(leaves, levels, TARGETS if targets is None else targets, budget, max_epochs), "leaf")
-        .withColumn("full_epochs", F.coalesce(F.floor(F.try_divide("budget", "tokens")), F.lit(max_epochs)).cast("int"))
+        .withColumn("full_epochs", F.coalesce(F.floor(F.try_divide("budget", "tokens")), F.lit(1)).cast("int"))
         .withColumn("rest", F.col("budget") - F.col("full_epochs") * F.col("tokens")),
         "mixture-leaves",
     )
@@ -137,15 +138,18 @@ def mixture_plan(
 
 
 def mix(docs: DataFrame, plan: DataFrame, levels: tuple[str, ...] = LEVELS, seed: int = 17) -> DataFrame:
-    """``docs`` once for every epoch that reads the document, with an ``epoch`` column.
+    """``docs`` once for every epoch that reads the document, with the epoch's number.
 
-    The document that crosses a leaf's budget is read whole.
+    It is in the column ``epoch``, or in ``mixture_epoch`` if ``docs`` has an
+    ``epoch`` of its own.  All columns of ``docs`` are kept.  The document that
+    crosses a leaf's budget is read whole.
     """
-    own = [c for c in docs.columns if c != "epoch"]
-    planned = docs.select(*own).withColumn("leaf", _path(levels)).join(plan.select("leaf", "full_epochs", "last_order"), "leaf")
-    epochs = F.col("full_epochs") + F.coalesce((_order(seed) <= F.col("last_order")).cast("int"), F.lit(0))
-    return planned.withColumn("epochs", epochs).where("epochs > 0").select(
-        *own, F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch")
+    own, name = docs.columns, "mixture_epoch" if "epoch" in docs.columns else "epoch"
+    chosen = plan.select(F.col("leaf").alias("__leaf"), F.col("full_epochs").alias("__full_epochs"), F.col("last_order").alias("__last_order"))
+    planned = docs.withColumn("__leaf", _path(levels)).join(chosen, "__leaf")
+    prefix = F.coalesce((_order(seed, "__full_epochs") <= F.col("__last_order")).cast("int"), F.lit(0))
+    return planned.withColumn("__epochs", F.col("__full_epochs") + prefix).where("__epochs > 0").select(
+        *own, F.explode(F.sequence(F.lit(1), F.col("__epochs"))).alias(name)
     )
 
 

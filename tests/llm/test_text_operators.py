@@ -195,3 +195,16 @@ def test_many_empty_texts_are_packed(spark):
     docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text").coalesce(1)
     pieces = packing.pack(docs, path)
     assert pieces.selectExpr("count(*)", "count(DISTINCT doc_id)", "sum(length)").first()[:] == (50_000, 50_000, 50_000)
+
+
+def test_mixing_keeps_clashing_columns_and_reads_empty_sources_once(spark, empty):
+    rows = [(i, "one two three", "en", "a", "own", -1, 5) for i in range(20)] + [(50 + i, "" if i % 2 else None, "en", "b", "own", -1, 5) for i in range(6)]
+    rows += [(90, "no source", None, None, "own", -1, 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, leaf string, epoch int, last_order int")
+    table = table.withColumn("domain", mixing.domain_of(table["source"]))
+    mixed = mixing.mix(table, mixing.mixture_plan(table, targets={}))
+    assert mixed.columns == [*table.columns, "mixture_epoch"]
+    found = mixed.groupBy("doc_id", "leaf", "epoch", "last_order").count().collect()
+    assert sorted(tuple(r) for r in found) == [(r[0], "own", -1, 5, 1) for r in rows]
+    nothing = empty.withColumn("domain", mixing.domain_of(empty["source"]))
+    assert mixing.mix(nothing, mixing.mixture_plan(nothing)).count() == 0
