@@ -2,13 +2,15 @@
 
 Texts are equal when they are identical after deleting white space.  Sampled
 splitters deal the rows out by ranges of the normalised text, an external sort
-places equal texts next to each other, and neighbours are compared in full.
+places equal texts next to each other, and neighbours are compared in full: a
+text that differs from the one before it begins a new run.
 
-A text with very many copies would fill one range, so the sort key ends in a
+A text with very many copies would fill one range, so the sort key holds a
 salt taken from the document id: copies form up to ``SALTS`` sorted runs, which
-may lie in different tasks.  The runs' best rows, a few per text, are then
-compared by digest.  Splitters hold a short head of the text and a fingerprint,
-never whole texts, so sampling them costs the driver little.
+may lie in different tasks.  Each run is counted in its place, and one row a
+run, with its size and best document, goes on to be joined by digest.  Splitters
+hold a short head of the text and a fingerprint, never whole texts, so sampling
+them costs the driver little.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
 
 
+def fingerprint(norm: Column) -> Column:
+    """Orders texts that share their head; texts with equal fingerprints are told apart by comparison."""
+    return F.xxhash64(norm)
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group equal texts of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -46,27 +53,34 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         text_version(F.col("text")).alias("version"),
         normalised(F.col("text")).alias("norm"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"),
-    ).withColumns({"head": F.left("norm", F.lit(SPLITTER_CHARS)), "mark": F.xxhash64("norm")})
+    ).withColumns({"head": F.left("norm", F.lit(SPLITTER_CHARS)), "mark": fingerprint(F.col("norm"))})
     best_first = [F.desc("points"), F.asc_nulls_last("doc_id"), F.asc("version")]
-    run = Window.partitionBy("head", "mark", "salt", "norm").orderBy(*best_first)
+    in_order = Window.partitionBy("head", "mark", "salt").orderBy("norm", *best_first)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = ~F.lag("norm").over(in_order).eqNullSafe(F.col("norm"))
+    ends = ~F.lead("norm").over(in_order).eqNullSafe(F.col("norm"))
+    row = F.struct("row", "doc_id", "points", "version", F.sha2("norm", 256).alias("text_sha256"))
     runs = staged(
         rows.repartitionByRange("head", "mark", "salt")
-        .withColumn("place", F.row_number().over(run))
-        .select("doc_id", "points", "version", "salt", "place", F.sha2("norm", 256).alias("text_sha256")),
+        .withColumns({"begins": begins, "ends": ends, "row": F.row_number().over(in_order)})
+        .withColumn("first", F.last(F.when(F.col("begins"), row), ignorenulls=True).over(so_far))
+        .select("doc_id", "version", "salt", "ends", "first", (F.col("row") - F.col("first.row") + 1).cast("long").alias("place")),
         "equal-text-runs",
     )
-    sizes = runs.groupBy("text_sha256", "salt").agg(
-        F.count("*").alias("size"),
-        F.min(F.struct(-F.col("points"), F.col("doc_id").isNull(), "doc_id", "version", "salt")).alias("best"),
+    best = F.struct(
+        (-F.col("first.points")).alias("points"),
+        F.col("first.doc_id").isNull().alias("unnamed"),
+        F.col("first.doc_id").alias("doc_id"),
+        F.col("first.version").alias("version"),
+        "salt",
     )
+    # The last row of a run knows its size.
+    ended = runs.where("ends").select(F.col("first.text_sha256").alias("text_sha256"), "salt", F.col("place").alias("size"), best.alias("best"))
     group = Window.partitionBy("text_sha256")
-    groups = sizes.select(
-        "text_sha256",
-        "salt",
-        F.sum("size").over(group).alias("group_size"),
-        F.min("best").over(group).alias("best"),
+    groups = ended.select(
+        "text_sha256", "salt", F.sum("size").over(group).alias("group_size"), F.min("best").over(group).alias("best")
     )
-    return runs.join(groups, ["text_sha256", "salt"]).select(
+    return runs.withColumn("text_sha256", F.col("first.text_sha256")).join(groups, ["text_sha256", "salt"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

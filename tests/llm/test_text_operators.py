@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from candela.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, quality, repeats
 
@@ -67,6 +68,20 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_neighbours_decide_where_texts_share_a_range(spark, docs, monkeypatch):
+    # With one fingerprint and two characters of head, only the comparison of sorted neighbours tells texts apart.
+    monkeypatch.setattr(exact_dedup, "fingerprint", lambda norm: F.lit(0).cast("long"))
+    monkeypatch.setattr(exact_dedup, "SPLITTER_CHARS", 2)
+    monkeypatch.setattr(exact_dedup, "SALTS", 3)
+    texts = [f"ab{i % 7} {'x' * (i % 3)}" for i in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    groups = collections.defaultdict(list)
+    for i, text in enumerate(texts):
+        groups[text.replace(" ", "")].append((-len(text), i))
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(table).collect()}
+    assert found == {i: (min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
+
+
 def test_repeated_rows_keep_one(docs):
     twice = docs.union(docs)
     assert exact_dedup.exact_duplicates(twice).where("kept").count() == exact_dedup.exact_duplicates(docs).where("kept").count()
@@ -112,6 +127,28 @@ def test_near_duplicates(docs, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_recall(spark):
+    """Links found in groups that are split to the last depth, against a comparison of all pairs."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for topic in range(2):
+        base = _words(100 + topic, 300).split()
+        for _ in range(300):
+            words = list(base)
+            for place in rng.choice(len(words), 3, replace=False):
+                words[place] = f"v{rng.integers(1 << 40)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    true = 0
+    for i, a in enumerate(sets):
+        for b in sets[i - i % 300 : i]:
+            shared = len(a & b)
+            true += shared >= 0.8 * (len(a) + len(b) - shared)
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    links = found.agg({"n_links": "sum"}).first()[0] / 2
+    assert true > 5000 and ngram_join.RECALL * true <= links <= true
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(i, "w " * 10, "en", "src0" if i % 4 else f"src{1 + i % 8}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
@@ -190,6 +227,16 @@ def test_neighbours_come_by_score(monkeypatch, common_share):
         assert len(scores) == sum(score(seed, other) > 0 for other in range(120) if index.unused[other])
 
 
+def test_epochs_of_a_document_go_to_different_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    topic = _words(50, 60)
+    rows = [(i, f"{topic} {_words(60 + i, 60)}") for i in range(40)] * 3
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), path).collect()
+    opened = collections.Counter((r.sequence_id, r.doc_id) for r in pieces if r.start == 0)
+    assert sum(opened.values()) == 120
+    assert sum(n - 1 for n in opened.values()) <= 2
+
+
 def test_many_empty_texts_are_packed(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text").coalesce(1)
