@@ -5,7 +5,7 @@ stands for it; equal coordinates are the tokens that two sets share.  A run
 splits all sets recursively: the path so far picks a coordinate, and its value
 extends the path.  Sets of similarity s stay together with probability s at each
 step, unrelated ones part at once.  Groups are split only while they are large;
-small ones are compared in full.  Independent runs are repeated until a pair at
+small ones are compared in full.  Runs are repeated until a pair at
 the threshold is missed with less than the allowed probability.
 
 Documents with equal sets are one node, so exact copies cost nothing beyond
@@ -18,7 +18,7 @@ of truly similar sets are compared in blocks by many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,9 @@ from candela.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RECALL = 0.99
+RECALL = 0.995
 COORDINATES = 64
+MOST_RUNS = 256
 FIRST_DEPTH, LAST_DEPTH = 2, 4
 SMALL_GROUP = 200
 BLOCK = 1024
@@ -45,9 +46,26 @@ NEEDED = "cell long, set_key long"
 LINKS = "set_key long, n_links long, linked_to long"
 
 
+def missed(similarity: float, runs: int, depth: int) -> float:
+    """Probability that a pair at ``similarity`` meets in none of ``runs`` runs.
+
+    All runs draw on the same coordinates, so a pair that agrees in few of them
+    is missed by every run more often than independent runs would miss it.
+    """
+    return sum(
+        comb(COORDINATES, equal)
+        * similarity**equal
+        * (1 - similarity) ** (COORDINATES - equal)
+        * (1 - (equal / COORDINATES) ** depth) ** runs
+        for equal in range(COORDINATES + 1)
+    )
+
+
 def runs_needed(similarity: float, recall: float, depth: int) -> int:
     """Runs after which a pair at ``similarity`` has met with probability ``recall``."""
-    return ceil(log(1 - recall) / log(1 - similarity**depth))
+    if missed(similarity, MOST_RUNS, depth) > 1 - recall:
+        raise ValueError(f"{COORDINATES} coordinates do not reach a recall of {recall} at similarity {similarity}")
+    return next(runs for runs in range(1, MOST_RUNS + 1) if missed(similarity, runs, depth) <= 1 - recall)
 
 
 def _min_hashes(shingles: np.ndarray, places: np.ndarray) -> np.ndarray:
