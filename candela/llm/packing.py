@@ -188,27 +188,37 @@ class ShardIndex:
         return self.next if self.next < len(self.unused) else None
 
 
-def reading_order(index: ShardIndex, lengths: list[int], window: int) -> Iterator[int]:
+def reading_order(index: ShardIndex, lengths: list[int], window: int, same: list[int] | None = None) -> Iterator[int]:
     """All documents of a shard in the order in which they fill its windows.
 
     The document that opens a window, or was cut at its start, is the seed.
+    Rows with an equal number in ``same`` repeat one document; none is added as
+    the neighbour of another to a window that already holds the document.
     """
-    filled = 0
+    same = list(range(len(lengths))) if same is None else same
+    filled, inside = 0, set()
     while (seed := index.any_unused()) is not None:
         index.take(seed)
         yield seed
+        inside = {same[seed]} if filled % window + lengths[seed] > window else inside | {same[seed]}
         filled += lengths[seed]
         while filled % window:
             room = window - filled % window
             for text in index.neighbours(seed):
+                if same[text] in inside:
+                    continue
                 yield index.take(text)
+                inside.add(same[text])
                 filled += lengths[text]
                 room -= lengths[text]
                 seed = text
                 if room <= 0:
+                    inside = {same[text]}
                     break
             else:
                 break
+        if filled % window == 0:
+            inside = set()
 
 
 def cut_lengths(total: int, window: int) -> list[int]:
@@ -243,8 +253,10 @@ def _pack(bm25: Bm25, tokenizer_path: str, window: int):
             lengths = [len(i) for i in ids]
             cuts = iter(cut_lengths(sum(lengths), window))
             names, versions = shard["doc_id"].to_pylist(), shard["version"].to_pylist()
+            numbers: dict[tuple, int] = {}
+            same = [numbers.setdefault(row, len(numbers)) for row in zip(names, versions)]
             size, offset, rows = next(cuts), 0, []
-            for text in reading_order(ShardIndex(texts, bm25), lengths, window):
+            for text in reading_order(ShardIndex(texts, bm25), lengths, window, same):
                 start = 0
                 while start < lengths[text]:
                     if offset == size:
@@ -264,7 +276,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
     """Pack ``docs`` (doc_id, text) into sequences of ``window`` tokens, a power of two.
 
     A document is its token ids and an end-of-text id; null and empty texts have
-    only the latter.  Repeated rows are packed as often as they occur.
+    only the latter.  Repeated rows are packed as often as they occur, in different
+    sequences wherever a shard has other documents to fill them with.
 
     Returns one row per piece: doc_id, start (its document's ids before it),
     length, ids_crc32, doc_tokens, sequence_id, offset in the sequence, version.
