@@ -30,6 +30,10 @@ FETCH_SCHEMA = (
 )
 
 
+# Responses that a task holds at a time.
+HELD_RESPONSES = 16
+
+
 class HttpTransport:
     """GET ``<base_url>/<request_path>`` with an ``Accept: application/json`` header.
 
@@ -96,14 +100,16 @@ def fetch_candles(
     spread = requests.repartition(partitions) if partitions else requests
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [transport(row) for row in pdf.to_dict("records")]
-            out = pdf[REQUEST_COLUMNS].copy()
-            out["priority"] = pdf["priority"] if "priority" in pdf else 0
-            out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
-            out["body"] = [r[1] for r in results]
-            out["error"] = [r[2] for r in results]
-            yield out
+        for batch in batches:
+            for start in range(0, len(batch), HELD_RESPONSES):
+                pdf = batch.iloc[start : start + HELD_RESPONSES]
+                results = [transport(row) for row in pdf.to_dict("records")]
+                out = pdf[REQUEST_COLUMNS].copy()
+                out["priority"] = pdf["priority"] if "priority" in pdf else 0
+                out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
+                out["body"] = [r[1] for r in results]
+                out["error"] = [r[2] for r in results]
+                yield out
 
     responses = spread.mapInPandas(call_all, FETCH_SCHEMA)
     return responses.checkpoint() if materialise else responses
