@@ -61,29 +61,73 @@ def _line_keys(min_chars: int):
     return keys
 
 
+def _marked(rows: pa.Table, state: str, n_docs: int = 0) -> list[pa.RecordBatch]:
+    n = rows.num_rows
+    return rows.append_column("state", pa.array([state] * n, pa.string())).append_column("n_docs", pa.array([n_docs] * n, pa.int64())).to_batches()
+
+
+class _OpenKey:
+    """A key whose lines are still arriving; only lines before ``min_docs`` documents have come are held."""
+
+    def __init__(self, min_docs: int, opens_range: bool):
+        self.min_docs, self.opens_range = min_docs, opens_range
+        self.first, self.last_doc, self.n_docs, self.held = None, None, 0, []
+
+    def add(self, rows: pa.Table) -> list[pa.RecordBatch]:
+        doc = rows["doc_id"].to_numpy()
+        self.n_docs += int((doc[1:] != doc[:-1]).sum()) + (doc[0] != self.last_doc)
+        self.last_doc = doc[-1]
+        self.first = rows.slice(0, 1) if self.first is None else self.first
+        if self.opens_range:
+            return _marked(rows, "wait")
+        self.held.append(rows)
+        if self.n_docs < self.min_docs:
+            return []
+        lines, self.held = pa.concat_tables(self.held), []
+        return _marked(lines.filter(pa.array(lines["doc_id"].to_numpy() != self.first["doc_id"][0].as_py())), "drop")
+
+    def end(self, closes_range: bool = False) -> list[pa.RecordBatch]:
+        if not (self.opens_range or closes_range):
+            return []
+        waiting = _marked(pa.concat_tables(self.held), "wait") if self.held else []
+        return waiting + _marked(self.first, "edge", self.n_docs)
+
+
 def _decide(min_docs: int):
-    """Decide a sorted range: 'drop' rows, 'wait' rows and 'edge' totals."""
+    """Decide a sorted range batch by batch: 'drop' rows, 'wait' rows and 'edge' totals."""
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts).combine_chunks()
-        doc, high, low = (rows[c].to_numpy() for c in ("doc_id", "key_high", "key_low"))
-        new_key = np.ones(len(doc), bool)
-        new_key[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    def whole_keys(rows: pa.Table, new_key: np.ndarray) -> list[pa.RecordBatch]:
+        doc = rows["doc_id"].to_numpy()
         new_doc = new_key.copy()
         new_doc[1:] |= doc[1:] != doc[:-1]
-        starts = np.flatnonzero(new_key)
-        run = np.cumsum(new_key) - 1
+        starts, run = np.flatnonzero(new_key), np.cumsum(new_key) - 1
         n_docs = np.add.reduceat(new_doc.astype(np.int64), starts)
-        edge = np.zeros(len(starts), bool)
-        edge[[0, -1]] = True
-        drop = ~edge[run] & (n_docs[run] >= min_docs) & (doc != doc[starts][run])
-        for state, chosen in (("drop", np.flatnonzero(drop)), ("wait", np.flatnonzero(edge[run])), ("edge", starts[edge])):
-            found = rows.take(pa.array(chosen))
-            found = found.append_column("state", pa.array([state] * len(chosen), pa.string()))
-            yield from found.append_column("n_docs", pa.array(n_docs[run[chosen]])).to_batches()
+        return _marked(rows.filter(pa.array((n_docs[run] >= min_docs) & (doc != doc[starts][run]))), "drop")
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, key = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            high, low = rows["key_high"].to_numpy(), rows["key_low"].to_numpy()
+            new_key = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
+            starts = np.append(np.flatnonzero(new_key), len(high))
+            if current is None:
+                current = _OpenKey(min_docs, opens_range=True)
+            elif key != (high[0], low[0]):
+                yield from current.end()
+                current = _OpenKey(min_docs, opens_range=False)
+            yield from current.add(rows.slice(0, starts[1]))
+            if len(starts) > 2:
+                yield from current.end()
+                if len(starts) > 3:
+                    yield from whole_keys(rows.slice(starts[1], starts[-2] - starts[1]), new_key[starts[1] : starts[-2]])
+                current = _OpenKey(min_docs, opens_range=False)
+                yield from current.add(rows.slice(starts[-2]))
+            key = high[-1], low[-1]
+        if current is not None:
+            yield from current.end(closes_range=True)
 
     return decide
 

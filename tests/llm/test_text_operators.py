@@ -104,6 +104,31 @@ def test_shared_lines(docs, empty):
     assert line_dedup.keep_bitmaps(empty).count() == 0
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_lines_are_decided_batch_by_batch(spark, batch_rows, ranges):
+    rng = np.random.default_rng(3)
+    lines = [f"line number {i} of the made-up texts" for i in range(12)]
+    # The first line stands in most documents, sometimes twice; others are rare.
+    picks = [[0] * int(rng.integers(0, 3)) + rng.choice(12, 2).tolist() for _ in range(60)]
+    holders = collections.defaultdict(set)
+    for i, chosen in enumerate(picks):
+        for line in chosen:
+            holders[line].add(i)
+    lost = {i: sum(len(holders[n]) >= 3 and i != max(holders[n]) for n in chosen) for i, chosen in enumerate(picks)}
+    rows = [(i, "\n".join(lines[n] for n in chosen)) for i, chosen in enumerate(picks)]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        spark.conf.set("spark.sql.shuffle.partitions", ranges)
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {r.doc_id: r.n_dropped for r in line_dedup.kept_digests(table, line_dedup.keep_bitmaps(table)).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == lost
+
+
 @pytest.mark.parametrize("crowded", [50_000, 1])
 def test_repeated_strings(docs, empty, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "GROUP_ROWS", crowded)
