@@ -33,3 +33,8 @@ def test_daily_indicators_share_one_window_shuffle(spark, sf_small):
 def test_dedup_limits_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.current_candles(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_pair_correlation_takes_one_row_per_series(spark, sf_small):
+    plan = _plan(jobs.pair_return_correlation(spark, sf_small))
+    assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
