@@ -41,14 +41,18 @@ def wilder_rsi(close: np.ndarray, length: int = 14) -> tuple[np.ndarray, np.ndar
     change[np.isnan(change)] = 0.0
     gain = np.maximum(change, 0.0)
     loss = np.maximum(-change, 0.0)
-    g = gain[1 : length + 1].mean()
-    lo = loss[1 : length + 1].mean()
-    for i in range(length, n):
-        if i > length:
-            g = ((length - 1) * g + gain[i]) / length
-            lo = ((length - 1) * lo + loss[i]) / length
-        ag[i], al[i] = g, lo
-        rsi[i] = 100.0 if lo == 0 else 100.0 - 100.0 / (1.0 + g / lo)
+    g = float(gain[1 : length + 1].mean())
+    lo = float(loss[1 : length + 1].mean())
+    gains, losses = [g], [lo]
+    # Plain floats: several times faster here than single array elements.
+    for up, down in zip(gain[length + 1 :].tolist(), loss[length + 1 :].tolist()):
+        g = ((length - 1) * g + up) / length
+        lo = ((length - 1) * lo + down) / length
+        gains.append(g)
+        losses.append(lo)
+    ag[length:], al[length:] = gains, losses
+    with np.errstate(divide="ignore", invalid="ignore"):
+        rsi[length:] = np.where(al[length:] == 0, 100.0, 100.0 - 100.0 / (1.0 + ag[length:] / al[length:]))
     return ag, al, rsi
 
 

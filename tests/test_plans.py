@@ -5,6 +5,7 @@ import re
 import pytest
 
 from candela import jobs
+from candela.plans import sql_indicators
 
 
 def _plan(df) -> str:
@@ -38,3 +39,18 @@ def test_dedup_limits_before_the_shuffle(spark, sf_small):
 def test_pair_correlation_takes_one_row_per_series(spark, sf_small):
     plan = _plan(jobs.pair_return_correlation(spark, sf_small))
     assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
+
+
+def test_sql_indicators_pass_series_in_batches(spark):
+    """Series that end inside a batch or span several give the same values as with PARTITION BY."""
+    sql_indicators.register_indicators(spark)
+    table = "SELECT CAST(id % 3 AS string) AS instrument_key, timestamp_ntz '2024-01-01' + make_dt_interval(id) AS timestamp, CAST(id * id % 17 AS double) AS close FROM range(60)"
+    whole = f"SELECT * FROM rsi(TABLE({table} DISTRIBUTE BY instrument_key SORT BY instrument_key, timestamp), 5)"
+    parted = f"SELECT * FROM rsi(TABLE({table}) PARTITION BY (instrument_key) ORDER BY (timestamp), 5)"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert "ArrowEvalPythonUDTF" in _plan(spark.sql(whole))
+        found, same = (sorted(map(tuple, spark.sql(q).collect()), key=lambda r: r[:2]) for q in (whole, parted))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == same and len(found) == 60 and sum(r[2] is None for r in found) == 15
