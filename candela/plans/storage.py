@@ -184,9 +184,10 @@ def prepare_merge(
     """Work out the upsert of ``updates`` into ``path``; the greatest ``order`` wins."""
     buckets = table_buckets(spark, path, buckets)
     batch, parts = _partitioning(latest_per_key(updates, key, order), bucket_cols or key, buckets, period_col)
+    # Used twice below, to find the touched partitions and to merge.
+    batch = batch.checkpoint()
     if not table_exists(spark, path):
-        merged = batch.checkpoint()
-        return PendingMerge(path, merged, parts, merged.drop(*parts), existed=False, buckets=buckets)
+        return PendingMerge(path, batch, parts, batch.drop(*parts), existed=False, buckets=buckets)
     current = _touched(spark.read.parquet(path), batch, parts)
     cols = batch.columns
     # On a tie the stored row stays, so re-applying a batch changes nothing.

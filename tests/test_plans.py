@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from candela import jobs
-from candela.plans import sql_indicators
+from candela.plans import sql_indicators, storage
 
 
 def _plan(df) -> str:
@@ -41,6 +42,21 @@ def test_pair_correlation_takes_one_row_per_series(spark, sf_small):
     assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
 
 
+def test_merge_evaluates_its_updates_once(spark, tmp_path):
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    for order in (1, 2):
+        updates = spark.range(50).withColumn("order", F.lit(order)).mapInPandas(count, "id long, order int")
+        storage.merge_latest(spark, str(tmp_path / "table"), updates, ["id"], ["order"], buckets=2)
+    assert rows.value == 100
+    assert storage.read_stored(spark, str(tmp_path / "table")).where("order = 2").count() == 50
+
+
 def test_sql_indicators_pass_series_in_batches(spark):
     """Series that end inside a batch or span several give the same values as with PARTITION BY."""
     sql_indicators.register_indicators(spark)
