@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candela import jobs
+from candela.operators import quality
 from candela.plans import sql_indicators, storage
 
 
@@ -42,6 +44,17 @@ def test_pair_correlation_takes_one_row_per_series(spark, sf_small):
     assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
 
 
+def test_validated_feed_is_written_without_sorting(spark, sf_small, tmp_path, monkeypatch):
+    seen = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: seen.append(spark.conf.get(quality.OPEN_WRITERS)) or write(self, *a, **k))
+    before = spark.conf.get(quality.OPEN_WRITERS)
+    feed = jobs.raw_feed(spark, sf_small)
+    clean, quarantine = quality.write_validated(feed, str(tmp_path / "validated"))
+    assert seen == ["2"] and spark.conf.get(quality.OPEN_WRITERS) == before
+    assert clean.count() + quarantine.count() == feed.count()
+
+
 def test_merge_evaluates_its_updates_once(spark, tmp_path):
     rows = spark.sparkContext.accumulator(0)
 
