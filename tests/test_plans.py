@@ -39,6 +39,19 @@ def test_dedup_limits_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_series_are_shuffled_once_even_for_long_member_lists(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.daily_summary(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    # The candles, the distinct members, and the members by instrument.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_pair_correlation_takes_one_row_per_series(spark, sf_small):
     plan = _plan(jobs.pair_return_correlation(spark, sf_small))
     assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
