@@ -1,8 +1,8 @@
 """The batch run: raw feed (or candle service) and member list to stored daily, weekly, monthly
 and RSI tables, SQL views and CSV exports.
 
-Member candles are built once and written as a Parquet table; the four
-results are derived from that one snapshot, so they always agree with each
+Member candles are built once, written as a Parquet table and persisted until
+the tables are stored; the four results are derived from that one snapshot, so they always agree with each
 other and the feed is de-duplicated only once.  Results are written as
 Parquet tables, published as views and exported as CSV (header row, NULL as
 an empty field, overwriting the previous run); the weekly and monthly
@@ -35,7 +35,7 @@ class EtlOutputs:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -77,8 +77,9 @@ def store_summaries(
     first five by name; with None all are.
     """
     out = out_dir.rstrip("/")
-    candles = universe.enriched_history(day_candles, members)
-    member_candles = _store(candles, f"{out}/member_candles")
+    # Kept as they were shuffled, whole series together, so that no table shuffles them again.
+    member_candles = universe.enriched_history(day_candles, members).persist()
+    _store(member_candles, f"{out}/member_candles")
 
     plans = {
         "daily": (daily.daily_summary(member_candles), "historical_summ"),
@@ -89,6 +90,7 @@ def store_summaries(
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
         futures = {k: pool.submit(_store, df, f"{out}/tables/{name}") for k, (df, name) in plans.items()}
         tables = {k: f.result() for k, f in futures.items()}
+    member_candles.unpersist()
     chosen = members if universe_size is None else universe.first_n_constituents(members, universe_size)
     # The chosen members are also published under the view name that
     # existing SQL queries read.
