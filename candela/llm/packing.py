@@ -99,11 +99,13 @@ def corpus_weights(docs: DataFrame) -> Bm25:
 
 
 def _most_telling(text: np.ndarray, bucket: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """The bucket of the highest weight above 0 of each of ``n`` texts, or -1."""
-    order = np.lexsort((weight, text))
-    order = order[weight[order] > 0]
-    found = np.full(n, -1, np.int64)
-    found[text[order]] = bucket[order]
+    """The bucket of the highest weight above 0 of each of ``n`` texts, or -1; ``text`` ascends."""
+    found, best = np.full(n, -1, np.int64), np.zeros(n, weight.dtype)
+    if len(text):
+        starts = np.flatnonzero(np.diff(text, prepend=-1))
+        best[text[starts]] = np.maximum.reduceat(weight, starts)
+    top = np.flatnonzero((weight > 0) & (weight == best[text]))
+    found[text[top]] = bucket[top]
     return found
 
 

@@ -82,6 +82,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE, WORD, SIGN = 0, 1, 2
 BYTE_CLASS = np.array([WORD if b > 127 or chr(b).isalnum() else SPACE if chr(b).isspace() else SIGN for b in range(256)], np.uint8)
+# Class and value of each byte, without and with signs; bytes outside tokens count nothing.
+TOKEN_BYTES = [(kind, np.where(kind == SPACE, np.uint64(0), BYTE_VALUES[LOWER])) for kind in (BYTE_CLASS * (BYTE_CLASS == WORD), BYTE_CLASS)]
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +93,9 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, signs: bool = False) ->
     characters outside ASCII.  With ``signs``, runs of other visible characters
     are tokens too.
     """
-    kind = BYTE_CLASS[data]
-    if not signs:
-        kind = np.where(kind == WORD, kind, np.uint8(SPACE))
+    classes, byte_values = TOKEN_BYTES[signs]
+    at = data.astype(np.intp)
+    kind = classes.take(at)
     begins = kind != SPACE
     begins[1:] &= kind[1:] != kind[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -101,9 +103,11 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, signs: bool = False) ->
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = BYTE_VALUES[LOWER[data]] * (kind != SPACE)
+    values = byte_values.take(at)
     values *= _powers_of(BASE, len(data))
-    tokens = np.add.reduceat(values, starts) * _powers_of(INVERSE, len(data))[starts]
+    sums = np.cumsum(values, dtype=np.uint64)
+    tokens = np.diff(sums[starts] - values[starts], append=sums[-1:])
+    tokens *= _powers_of(INVERSE, len(data))[starts]
     return mixed(tokens), np.searchsorted(starts, offsets)
 
 
