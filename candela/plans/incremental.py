@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import daily, universe
-from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, prepare_merge, read_stored, replace_groups
+from candela.plans.storage import BUCKET, DEFAULT_BUCKETS, PERIOD, bucket_of, in_partitions_of, prepare_merge
+from candela.plans.storage import read_stored, replace_groups
 from candela.functions.parsing import isin_of_key
 from candela.sources import feed as feed_src
 
@@ -99,18 +100,16 @@ def apply_slice(spark: SparkSession, store: SummaryStore, feed_slice: DataFrame,
         .checkpoint()
     )
     # The affected series: merged rows of the touched partitions, plus their
-    # stored rows in every other partition.
-    fresh = pending.merged.join(affected, ["instrument_key", BUCKET], "left_semi")
+    # stored rows in every other partition. ``affected`` has each instrument once,
+    # so an inner join picks them. Unlike a semi-join it stays behind the union,
+    # where it shares the shuffle by instrument that the series need.
+    history = pending.merged
     if pending.existed:
-        older = (
-            spark.read.parquet(store.history_path)
-            .join(F.broadcast(affected.select(BUCKET).distinct()), BUCKET, "left_semi")
-            .join(affected, ["instrument_key", BUCKET], "left_semi")
-            .join(F.broadcast(pending.merged.select(*pending.parts).distinct()), pending.parts, "left_anti")
+        older = in_partitions_of(spark.read.parquet(store.history_path), affected, [BUCKET]).join(
+            F.broadcast(pending.merged.select(*pending.parts).distinct()), pending.parts, "left_anti"
         )
-        history = older.select(*fresh.columns).unionByName(fresh)
-    else:
-        history = fresh
+        history = older.select(*history.columns).unionByName(history)
+        history = history.join(affected.select("instrument_key"), "instrument_key")
     history = history.drop(BUCKET, PERIOD)
     rows = store.rows(universe.enriched_history(history, members))
     keys = affected.drop(BUCKET)

@@ -141,10 +141,13 @@ def read_stored(spark: SparkSession, path: str, empty: DataFrame | None = None)
     return df.drop(*[c for c in (BUCKET, PERIOD) if c in df.columns])
 
 
-def _touched(stored: DataFrame, parts_df: DataFrame, parts: list[str]) -> DataFrame:
+def in_partitions_of(stored: DataFrame, rows: DataFrame, parts: list[str]) -> DataFrame:
+    """The stored rows of every partition that ``rows`` touch; no other partition is read."""
     # The touched partitions number at most months x buckets, so the list is
-    # broadcast, and the semi-join lets Spark prune the other partitions.
-    return stored.join(F.broadcast(parts_df.select(*parts).distinct()), parts, "left_semi")
+    # broadcast. Spark prunes a scan by a broadcast list only if that list is
+    # filtered; buckets count from zero, so this filter keeps all of them.
+    touched = rows.where(F.col(BUCKET) >= 0).select(*parts).distinct()
+    return stored.join(F.broadcast(touched), parts, "left_semi")
 
 
 @dataclass
@@ -188,7 +191,7 @@ def prepare_merge(
     batch = batch.checkpoint()
     if not table_exists(spark, path):
         return PendingMerge(path, batch, parts, batch.drop(*parts), existed=False, buckets=buckets)
-    current = _touched(spark.read.parquet(path), batch, parts)
+    current = in_partitions_of(spark.read.parquet(path), batch, parts)
     cols = batch.columns
     # On a tie the stored row stays, so re-applying a batch changes nothing.
     both = current.select(*cols).withColumn("_stored", F.lit(True)).unionByName(
@@ -240,9 +243,9 @@ def replace_groups(
     fresh, parts = _partitioning(rows, group_cols, buckets, period_col)
     g, _ = _partitioning(groups.select(*group_cols).distinct(), group_cols, buckets, period_col)
     if not table_exists(spark, path):
-        write_partitions(fresh.checkpoint(), path, parts)
+        write_partitions(fresh, path, parts)
         return
     stored = spark.read.parquet(path)
-    kept = _touched(stored, g, parts).join(g, group_cols + parts, "left_anti")
+    kept = in_partitions_of(stored, g, parts).join(g, group_cols + parts, "left_anti")
     merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
     write_partitions(merged, path, parts)

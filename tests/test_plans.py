@@ -96,3 +96,14 @@ def test_sql_indicators_pass_series_in_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == same and len(found) == 60 and sum(r[2] is None for r in found) == 15
+
+
+def test_merge_reads_only_the_partitions_it_touches(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(60).select("id", F.expr("date_add(date'2024-01-01', int(id))").alias("day"), F.lit(1).alias("version"))
+    storage.merge_latest(spark, path, rows, ["id"], ["version"], buckets=2, period_col="day")
+    batch, parts = storage._partitioning(rows.where("id < 5"), ["id"], 2, "day")
+    touched = storage.in_partitions_of(spark.read.parquet(path), batch.checkpoint(), parts)
+    assert [r.id for r in touched.orderBy("id").collect()] == list(range(31))
+    plan = touched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("dynamicpruning") == len(parts)

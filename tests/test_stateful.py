@@ -263,3 +263,36 @@ def test_summary_stays_right_when_a_later_run_asks_for_more_buckets(spark, sf_sm
         store = incremental.SummaryStore(*paths, buckets=buckets)
         incremental.apply_slice(spark, store, incremental.slice_by_arrival(feed, start, end), members)
     assert_same_rows(store.summary(spark), jobs.daily_summary(spark, sf_small).toPandas(), sort_cols=["instrument_key", "timestamp"])
+
+
+def test_slices_with_repeated_and_incomplete_rows_give_the_batch_summary(spark):
+    # Candles made up for the test: re-sent, corrected later, without a key, a time or a price.
+    def row(batch, key, day, close, received):
+        ts = day and f"{day}T00:00:00+05:30"
+        return (batch, key, "day", ts, "10", "12", "9", close, "100", None, received)
+
+    first = [row(1, "NSE_EQ|A", f"2024-01-0{d}", str(10 + d), "2024-01-09 00:00:00") for d in (1, 2, 3)]
+    first += [*first, row(1, None, "2024-01-01", "5", "2024-01-09 00:00:00"), row(2, "NSE_EQ|B", "2024-01-02", None, None)]
+    first += [row(3, "NSE_EQ|B", "2024-01-03", "7", "2024-01-09 00:00:00"), row(3, "NSE_EQ|C", "2024-01-03", "8", "2024-01-09 00:00:00")]
+    second = [row(4, "NSE_EQ|A", "2024-01-02", "20", "2024-02-09 00:00:00"), row(4, "NSE_EQ|A", "2024-02-01", "21", "2024-02-09 00:00:00")]
+    second += [*second, row(5, "NSE_EQ|B", None, "9", "2024-02-09 00:00:00"), row(None, None, "2024-02-01", "9", None)]
+    columns = [F.col(f.name).cast(f.dataType) for f in feed_src.FEED_SCHEMA.fields]
+    text = ", ".join(f"{f.name} string" for f in feed_src.FEED_SCHEMA.fields)
+    slices = [
+        spark.createDataFrame([[None if v is None else str(v) for v in r] for r in rows], text).select(*columns) for rows in (first, second)
+    ]
+    # A company listed twice keeps both of its rows.
+    members = spark.createDataFrame(
+        [("A Ltd", "X", "A", "A"), ("A Limited", "X", "A", "A"), ("B Ltd", "Y", "B", "B"), (None, None, None, None)],
+        "company_name string, industry string, symbol string, ISIN_code string",
+    )
+    store = incremental.SummaryStore(
+        history_path=storage.new_work_dir(spark, "test-made-hist"), summary_path=storage.new_work_dir(spark, "test-made-summ"), buckets=2
+    )
+    changed = [{r.instrument_key for r in incremental.apply_slice(spark, store, part, members).collect()} for part in [*slices, slices[1]]]
+    assert changed == [{"NSE_EQ|A", "NSE_EQ|B", "NSE_EQ|C"}, {"NSE_EQ|A"}, set()]
+    key = ["instrument_key", "timestamp", "close"]
+    want = universe.enriched_history(feed_src.day_candles(slices[0].unionByName(slices[1])), members)
+    stored = store.summary(spark).select(*want.columns)
+    assert stored.count() == 10
+    assert_same_rows(stored, want.toPandas(), sort_cols=key)
