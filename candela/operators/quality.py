candle_revisions: sort each delivery once instead of three copies

Symptom: Tasks held three copies of every delivered candle in their sorts and spilled to disk.
Evidence: Counting distinct sets of values beside distinct batches made Spark expand each row to three before the first sort. With 8 tasks in a 3 GB heap, 3.6 million feed rows spilled 202 MB; a task's sort took up to 243 MB.
Fix: A candle is revised if its least and greatest sets of values differ, which needs no distinct count. The first and last deliveries are kept as one set of values each instead of a value and its order.
Effect: at 1 GB of input CPU 1286 -> 896 s, shuffle 6.78 -> 5.24 GB, spill 1.32 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 906 -> 537 MB; at 6 GB of input CPU 6075 -> 4134 s, shuffle 40.74 -> 31.64 GB, spill 10.73 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 76 -> 52 s, peak JVM execution memory of a task 2215 -> 705 MB; with hot keys, at 1 GB of input CPU 1286 -> 886 s, shuffle 6.78 -> 5.24 GB, spill 1.32 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 906 -> 537 MB.

@@ -148,17 +148,22 @@ def candle_quality_by_instrument(feed: DataFrame) -> DataFrame:
 
 
 def candle_revisions(typed: DataFrame) -> DataFrame:
-    """Candles whose deliveries differ, with the earliest and latest delivered values."""
+    """Candles whose deliveries differ, with the earliest and latest delivered values.
+
+    Deliveries differ if the least and the greatest set of values do.  Spark
+    would copy every row to count the distinct sets beside the distinct batches.
+    """
     valid = typed.where(F.col("timestamp").isNotNull())
-    order = F.struct("received_at", "batch_id")
-    value = F.struct("received_at", "close", "volume")
+    values = F.struct(*NUMBER_FIELDS)
+    delivery = F.struct("received_at", "batch_id", "close", "volume")
     agg = valid.groupBy("instrument_key", "interval", "timestamp").agg(
-        F.countDistinct(F.struct(*NUMBER_FIELDS)).alias("_versions"),
+        F.min(values).alias("_least"),
+        F.max(values).alias("_greatest"),
         F.countDistinct("batch_id").alias("deliveries"),
-        F.min_by(value, order).alias("_first"),
-        F.max_by(value, order).alias("_last"),
+        F.min(delivery).alias("_first"),
+        F.max(delivery).alias("_last"),
     )
-    return agg.where(F.col("_versions") > 1).select(
+    return agg.where(F.col("_least") != F.col("_greatest")).select(
         "instrument_key",
         "interval",
         "timestamp",

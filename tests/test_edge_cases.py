@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from candela import jobs
-from candela.operators import bars, daily, universe
+from candela.operators import bars, daily, quality, universe
 from candela.sources import feed as feed_src
 from candela.sources.members import load_index_members
 from tests.frames import assert_same_rows
@@ -90,3 +90,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small):
                 assert_same_rows(got, base[n])
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_revisions_of_incomplete_and_repeated_deliveries(spark):
+    # Deliveries made up for the test: (batch, key, time, close, volume, received).
+    day, early, late = "2024-01-01 00:00:00", "2024-01-02 00:00:00", "2024-01-03 00:00:00"
+    rows = [
+        (1, "same", day, 5.0, 0.0, early), (1, "same", day, 5.0, 0.0, early), (2, "same", day, 5.0, -0.0, late),
+        (1, "nulls", day, None, None, early), (2, "nulls", day, None, None, late),
+        (3, "filled", day, None, 1.0, early), (2, "filled", day, 6.0, 1.0, early), (None, "filled", day, 7.0, None, late),
+        (4, None, day, 1.0, 1.0, None), (5, None, day, 2.0, 1.0, early), (5, None, day, 2.0, 1.0, early),
+        (6, "no time", None, 1.0, 1.0, early), (7, "no time", None, 2.0, 1.0, late),
+    ]
+    typed = spark.createDataFrame(rows, "batch_id long, instrument_key string, timestamp string, close double, volume double, received_at string")
+    typed = typed.withColumns({c: F.col(c).cast("timestamp") for c in ("timestamp", "received_at")})
+    typed = typed.withColumns({"interval": F.lit("day")} | {c: F.lit(None).cast("double") for c in ("open", "high", "low", "open_interest")})
+    got = quality.candle_revisions(typed).select(
+        "instrument_key", "deliveries", F.col("first_received_at").cast("string"), "first_close", "first_volume",
+        F.col("last_received_at").cast("string"), "last_close", "last_volume",
+    )
+    assert {tuple(r) for r in got.collect()} == {
+        ("filled", 2, early, 6.0, 1.0, late, 7.0, None),
+        (None, 2, None, 1.0, 1.0, early, 2.0, 1.0),
+    }

@@ -107,3 +107,8 @@ def test_merge_reads_only_the_partitions_it_touches(spark, tmp_path):
     assert [r.id for r in touched.orderBy("id").collect()] == list(range(31))
     plan = touched._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("dynamicpruning") == len(parts)
+
+
+def test_revisions_sort_every_delivery_as_one_row(spark, sf_small):
+    plan = _plan(jobs.candle_revisions(spark, sf_small))
+    assert "SortAggregate" in plan and "Expand" not in plan
